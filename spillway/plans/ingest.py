@@ -97,7 +97,7 @@ class Loader:
         staged_df = classified.select(*[F.col("facts.row_json").alias(c) if c == "row_json" else F.col(c)
                                         for c in STAGE_COLUMNS])
         self.stage_log.write(staged_df, write_id, partition_by=["outcome"])
-        staged = self.spark.read.parquet(f"{self.paths.stage}/_write={write_id}")
+        staged = self.spark.read.schema(staged_df.schema).parquet(f"{self.paths.stage}/_write={write_id}")
 
         table_ids = [r["table_id"] for r in
                      staged.where(F.col("outcome") == "written").select("table_id").distinct().collect()]

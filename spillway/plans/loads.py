@@ -37,7 +37,8 @@ def append_rows(spark: SparkSession, base: str, project: str = DEFAULT_PROJECT,
         (F.col("outcome") == "written") & (F.to_date("publish_time") == F.lit(stand_in_day).cast("date")))
     earlier.stage_log.write(
         classified.select("table_id", "outcome", F.col("facts.row_json").alias("row_json")), "standin")
-    staged = spark.read.parquet(f"{earlier.paths.stage}/_write=standin")
+    staged = spark.read.schema("table_id bigint, row_json string, outcome string").parquet(
+        f"{earlier.paths.stage}/_write=standin")
     for tid in catalog.tables:
         loader.store.append(tid, typed_rows(staged, catalog, tid), "standin")
 

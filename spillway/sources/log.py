@@ -75,7 +75,18 @@ def stream_log(spark: SparkSession, log_path: str, max_files_per_trigger: int |
     reader = spark.readStream.schema(ENVELOPE).option("latestFirst", "false")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(log_path)
+    return reader.parquet(_as_stream_path(spark, log_path))
+
+
+def _as_stream_path(spark: SparkSession, path: str) -> str:
+    """File streams watch folders or globs; a single file becomes a glob of itself."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(hpath) and fs.getFileStatus(hpath).isFile():
+        parent, _, name = path.rstrip("/").rpartition("/")
+        return f"{parent}/[{name[0]}]{name[1:]}"
+    return path
 
 
 def read_subscription(spark: SparkSession, log_path: str, subscriptions: DataFrame, subscription: str,
