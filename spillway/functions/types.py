@@ -97,7 +97,7 @@ def typed_value(text: Column, dt: T.DataType) -> Column:
         zoned = F.when(text.rlike(ZONE_SUFFIX), text).otherwise(F.concat(text, F.lit("Z")))
         return zoned.try_cast(T.TimestampType()).cast(dt)
     if isinstance(dt, T.BinaryType):
-        return F.unbase64(text)
+        return F.try_to_binary(text, F.lit("base64"))
     if isinstance(dt, T.StringType):
         return text
     return text.try_cast(dt)
