@@ -16,6 +16,7 @@ replayed batch adds nothing.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,6 +30,9 @@ from spillway.plans.loader import classify
 from spillway.sinks.tables import PartitionedLog, TableStore
 from spillway.sources.log import ENVELOPE_COLUMNS
 
+# Table writes submitted at once per batch.
+TABLE_WRITERS = 8
+
 OUTCOME_COLUMNS = ["dataset", "table_name", "outcome", "messages", "wire_bytes"]
 
 STAGE_COLUMNS = ENVELOPE_COLUMNS + [
@@ -70,11 +74,11 @@ def typed_rows(staged: DataFrame, catalog: Catalog, table_id: int) -> DataFrame:
 
 
 def create_catalog_tables(catalog: Catalog, store: TableStore, table_ids=None) -> None:
-    """Setup step: create (empty) the tables the catalog lists."""
-    for tid, table in catalog.tables.items():
-        if table_ids is None or tid in table_ids:
-            if not store.exists(tid):
-                store.create_table(tid, table.struct)
+    """Setup step: create (empty) the tables the catalog lists that are missing."""
+    wanted = [tid for tid in catalog.tables if table_ids is None or tid in table_ids]
+    missing = [tid for tid in wanted if not store.exists(tid)]
+    with ThreadPoolExecutor(max_workers=max(1, min(len(missing), TABLE_WRITERS))) as pool:
+        list(pool.map(lambda tid: store.create_table(tid, catalog.tables[tid].struct), missing))
 
 
 class Loader:
@@ -99,10 +103,17 @@ class Loader:
         self.stage_log.write(staged_df, write_id, partition_by=["outcome"])
         staged = self.spark.read.schema(staged_df.schema).parquet(f"{self.paths.stage}/_write={write_id}")
 
+        # Only table ids reach the driver; the list is bounded by the catalog.
         table_ids = [r["table_id"] for r in
                      staged.where(F.col("outcome") == "written").select("table_id").distinct().collect()]
-        for tid in sorted(table_ids):
-            self.store.append(tid, typed_rows(staged, self.catalog, tid), write_id)
+
+        def append(tid):
+            return self.store.append(tid, typed_rows(staged, self.catalog, tid), write_id,
+                                     self.catalog.tables[tid].struct)
+
+        # One write job per table, submitted together so small tables share the cluster.
+        with ThreadPoolExecutor(max_workers=max(1, min(len(table_ids), TABLE_WRITERS))) as pool:
+            list(pool.map(append, sorted(table_ids)))
 
         rejects = staged.where(F.col("outcome") != "written").select(
             *ENVELOPE_COLUMNS, "destination", "reject_reason")

@@ -29,11 +29,11 @@ def path_text(segs: Column) -> Column:
     return F.array_join(parts, "")
 
 
-def parsed_payloads(spark: SparkSession, base: str) -> DataFrame:
+def parsed_payloads(spark: SparkSession, base: str, with_nodes: bool = True) -> DataFrame:
     """Every decoded payload (repeated rows included) that is one JSON object."""
     rows = with_inflated(filter_compression(log.read_messages(spark, base)))
     rows = with_text(rows.where(F.col("status") == STATUS_OK))
-    return with_facts(rows).where(F.col("facts.ok"))
+    return with_facts(rows, with_nodes).where(F.col("facts.ok"))
 
 
 def parse_json_rows(spark: SparkSession, base: str) -> DataFrame:
@@ -44,7 +44,7 @@ def parse_json_rows(spark: SparkSession, base: str) -> DataFrame:
 
 
 def convert_rows(spark: SparkSession, base: str) -> DataFrame:
-    return parsed_payloads(spark, base).select("message_id", F.col("facts.row_json").alias("row_json"))
+    return parsed_payloads(spark, base, with_nodes=False).select("message_id", F.col("facts.row_json").alias("row_json"))
 
 
 def drop_null_fields(spark: SparkSession, base: str) -> DataFrame:

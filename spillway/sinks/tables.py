@@ -44,14 +44,15 @@ class TableStore:
     def schema(self, table_id: int) -> T.StructType:
         return self.spark.read.parquet(f"{self.path(table_id)}/_schema").schema
 
-    def append(self, table_id: int, rows: DataFrame, write_id: str) -> bool:
+    def append(self, table_id: int, rows: DataFrame, write_id: str, schema: T.StructType | None = None) -> bool:
         """Append ``rows`` (in table column order) once per ``write_id``.
 
+        ``schema`` is the table's schema when the caller already knows it.
         Returns False when that write was already committed.
         """
         if not self.exists(table_id):
             raise ValueError(f"table {table_id} does not exist; tables are never created by a load")
-        schema = self.schema(table_id)
+        schema = schema or self.schema(table_id)
         if [f.name for f in rows.schema.fields] != [f.name for f in schema.fields]:
             raise ValueError(f"rows do not match the columns of table {table_id}")
         target = f"{self.path(table_id)}/{WRITE_COLUMN}={write_id}"
