@@ -100,7 +100,10 @@ class Loader:
         classified = classify(kept, self.catalog, self.project, self.max_bytes)
         staged_df = classified.select(*[F.col("facts.row_json").alias(c) if c == "row_json" else F.col(c)
                                         for c in STAGE_COLUMNS])
-        self.stage_log.write(staged_df, write_id, partition_by=["outcome"])
+        # Sorted by table within each file, so each table's read below skips the
+        # other tables' row groups through Parquet statistics.
+        self.stage_log.write(staged_df.sortWithinPartitions("outcome", "table_id"), write_id,
+                             partition_by=["outcome"])
         staged = self.spark.read.schema(staged_df.schema).parquet(f"{self.paths.stage}/_write={write_id}")
 
         # Only table ids reach the driver; the list is bounded by the catalog.
