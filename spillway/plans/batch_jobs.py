@@ -228,13 +228,18 @@ def assign_windows(spark: SparkSession, base: str, window_seconds: int = WINDOW_
 
 
 def _kept_routable(spark, base):
-    return with_route(_filter_routable(_kept(spark, base)))
+    """Kept routable rows without payloads: ``wire_bytes`` stands in for them,
+    so the dedup shuffle moves only the small columns these reports use."""
+    m = _messages(spark, base).withColumn("wire_bytes", F.octet_length("payload").cast("bigint"))
+    narrow = ["message_id", "publish_time", "received_at", "attributes", "wire_bytes"]
+    kept = _dedup(m, narrow).drop("id_kind", "dedup_id", "copies")
+    return with_route(_filter_routable(kept))
 
 
 def bytes_per_table(spark: SparkSession, base: str) -> DataFrame:
     return _kept_routable(spark, base).groupBy("counter_name").agg(
         F.count(F.lit(1)).alias("messages"),
-        F.sum(F.octet_length("payload")).cast("bigint").alias("bytes"),
+        F.sum("wire_bytes").cast("bigint").alias("bytes"),
     )
 
 
@@ -250,10 +255,10 @@ def top_destinations_by_bytes(spark: SparkSession, base: str, top: int = 10) ->
 
 
 def messages_per_window(spark: SparkSession, base: str, window_seconds: int = WINDOW_SECONDS) -> DataFrame:
-    rows = _kept_routable(spark, base).select("counter_name", "payload", *window_cols("publish_time", window_seconds))
+    rows = _kept_routable(spark, base).select("counter_name", "wire_bytes", *window_cols("publish_time", window_seconds))
     return rows.groupBy("counter_name", "window_start", "window_end").agg(
         F.count(F.lit(1)).alias("messages"),
-        F.sum(F.octet_length("payload")).cast("bigint").alias("wire_bytes"),
+        F.sum("wire_bytes").cast("bigint").alias("wire_bytes"),
     )
 
 

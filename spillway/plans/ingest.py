@@ -185,7 +185,13 @@ def batch_duplicates(messages: DataFrame) -> DataFrame:
             F.count(F.lit(1)).alias("messages"), F.sum("wire_bytes").alias("wire_bytes"))
 
     everything = counts(messages)
-    kept = counts(dedup_messages(messages)).select(
+    narrow = messages.select("message_id", "received_at", "attributes",
+                             F.octet_length("payload").cast("bigint").alias("wire_bytes"))
+    kept = dedup_messages(narrow, ["attributes", "wire_bytes"]).select(
+        attr("dataset").alias("dataset"), attr("table").alias("table_name"), "wire_bytes"
+    ).groupBy("dataset", "table_name").agg(
+        F.count(F.lit(1)).alias("messages"), F.sum("wire_bytes").alias("wire_bytes")
+    ).select(
         "dataset", "table_name", F.col("messages").alias("k_messages"), F.col("wire_bytes").alias("k_bytes"))
     joined = everything.join(
         kept,
