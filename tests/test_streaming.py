@@ -90,3 +90,15 @@ def test_stream_restart_equals_batch(spark, sf):
     assert got == want
     for tid in catalog.tables:
         assert live.store.read(tid).count() == batch.store.read(tid).count()
+
+
+def test_backfill_then_live_equals_one_batch_load(spark, data_root):
+    import os
+
+    from spillway.plans import batch_jobs
+    from spillway.streaming.jobs import backfill_then_live
+
+    base = os.path.join(data_root, "odd")
+    want = sorted((tuple(r) for r in batch_jobs.ingest_batch(spark, base).collect()), key=repr)
+    got = sorted((tuple(r) for r in backfill_then_live(spark, base).collect()), key=repr)
+    assert got == want
