@@ -11,6 +11,8 @@ explicitly, as file streams require.
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -114,13 +116,7 @@ def read_topic(spark: SparkSession, log_path: str, topic: str, start_time,
     return from_topic(stream_log(spark, log_path, max_files_per_trigger), topic, start_time)
 
 
-def kafka_to_envelope(records: DataFrame) -> DataFrame:
-    """Project records of the common broker shape onto the envelope.
-
-    Input columns: key, value, headers array<struct<key string, value binary>>,
-    topic, partition, offset, timestamp. The message id is
-    ``topic/partition/offset``, unique per record.
-    """
+def _kafka_envelope_columns(records: DataFrame) -> dict:
     headers = F.col("headers")
     attrs = F.when(
         headers.isNull() | (F.size(headers) == 0), F.lit(None).cast("map<string,string>")
@@ -129,9 +125,55 @@ def kafka_to_envelope(records: DataFrame) -> DataFrame:
             F.transform(headers, lambda h: F.struct(h["key"].alias("key"), h["value"].cast("string").alias("value")))
         )
     )
-    return records.select(
-        F.concat_ws("/", F.col("topic"), F.col("partition").cast("string"), F.col("offset").cast("string")).alias("message_id"),
-        F.col("timestamp").alias("publish_time"),
-        attrs.alias("attributes"),
-        F.col("value").alias("payload"),
+    return {
+        "message_id": F.concat_ws("/", F.col("topic"), F.col("partition").cast("string"),
+                                  F.col("offset").cast("string")),
+        "publish_time": F.col("timestamp"),
+        "attributes": attrs,
+        "payload": F.col("value"),
+    }
+
+
+def kafka_to_envelope(records: DataFrame) -> DataFrame:
+    """Project records of the common broker shape onto the envelope.
+
+    Input columns: key, value, headers array<struct<key string, value binary>>,
+    topic, partition, offset, timestamp. The message id is
+    ``topic/partition/offset``, unique per record.
+    """
+    return records.select(*[c.alias(n) for n, c in _kafka_envelope_columns(records).items()])
+
+
+def stream_kafka(spark: SparkSession, bootstrap_servers: str, topics: str, start_time=None,
+                 options: dict | None = None) -> DataFrame:
+    """The log as a stream of envelopes from Kafka topics.
+
+    Needs the Spark Kafka connector on the cluster. ``start_time`` (a
+    timestamp) starts every partition at that publish time, the Kafka form of a
+    topic read from a start time; without it the stream starts at the latest
+    offsets. The consumer position lives in the query's checkpoint.
+    """
+    reader = (
+        spark.readStream.format("kafka")
+        .option("kafka.bootstrap.servers", bootstrap_servers)
+        .option("subscribe", topics)
+        .option("includeHeaders", "true")
+    )
+    if start_time is not None:
+        millis = int(datetime.datetime.fromisoformat(str(start_time)).timestamp() * 1000)
+        reader = reader.option("startingTimestamp", str(millis))
+    else:
+        reader = reader.option("startingOffsets", "latest")
+    for key, value in (options or {}).items():
+        reader = reader.option(key, value)
+    records = reader.load()
+    cols = _kafka_envelope_columns(records)
+    # the arrival time is when the micro-batch reads the record
+    envelopes = records.select(
+        cols["message_id"].alias("message_id"), F.col("topic"), cols["publish_time"].alias("publish_time"),
+        F.current_timestamp().alias("received_at"), cols["attributes"].alias("attributes"),
+        cols["payload"].alias("payload"),
     )
+    if start_time is not None:
+        envelopes = envelopes.where(F.col("publish_time") >= F.lit(start_time).cast("timestamp"))
+    return envelopes
