@@ -102,3 +102,23 @@ def test_backfill_then_live_equals_one_batch_load(spark, data_root):
     want = sorted((tuple(r) for r in batch_jobs.ingest_batch(spark, base).collect()), key=repr)
     got = sorted((tuple(r) for r in backfill_then_live(spark, base).collect()), key=repr)
     assert got == want
+
+
+def test_dedup_state_survives_restart(spark):
+    u = {"dataset": "d", "table": "t", "uniqueId": "u1"}
+    run = new_run_dir(spark, "test-dedup-restart")
+    folder, out, cp = f"{run}/log", f"{run}/out", f"{run}/cp"
+
+    def run_once():
+        stream = log.stream_log(spark, f"{folder}/part=*", max_files_per_trigger=1)
+        q = (dedup_stream(stream, 10).writeStream.format("parquet").option("path", out)
+             .option("checkpointLocation", cp).trigger(availableNow=True).start())
+        q.awaitTermination()
+
+    write_log_files(spark, folder, [[message("a", u, "{}", 0)]])
+    run_once()
+    envelopes(spark, [message("b", u, "{}", 5)]).coalesce(1).write.parquet(f"{folder}/part=0001")
+    envelopes(spark, [message("c", u, "{}", 16)]).coalesce(1).write.parquet(f"{folder}/part=0002")
+    run_once()
+    got = sorted(r["message_id"] for r in spark.read.schema(ENVELOPE).parquet(out).collect())
+    assert got == ["a", "c"]
