@@ -24,6 +24,7 @@ from spillway.operators.routing import (
 from spillway.plans.ingest import LoadPaths, Loader, create_catalog_tables, load_batch
 from spillway.plans.loader import classify, through_parse, with_facts
 from spillway.session import new_run_dir
+from spillway.sinks.tables import PartitionedLog
 from spillway.sources import log
 
 WINDOW_SECONDS = 10
@@ -392,12 +393,13 @@ def _classified(spark, base, project=DEFAULT_PROJECT):
 
 
 def rejected_messages(spark: SparkSession, base: str, project: str = DEFAULT_PROJECT) -> DataFrame:
-    """Rejects of a batch load, as appended to the rejects log."""
-    catalog = _catalog(spark, base)
-    loader = Loader(spark, catalog, _run(spark, "rejects"), project)
-    create_catalog_tables(catalog, loader.store)
-    load_batch(loader, _messages(spark, base))
-    return loader.rejects()
+    """Every refused kept message with its first failing reason, appended to a
+    rejects log (once per write id) and read back from it."""
+    rejects = _classified(spark, base, project).where(F.col("reject_reason").isNotNull()).select(
+        *ENVELOPE, "destination", "reject_reason")
+    sink = PartitionedLog(spark, f"{new_run_dir(spark, 'rejects')}/rejects")
+    sink.write(rejects, "batch")
+    return sink.read().drop("_write")
 
 
 def missing_destinations(spark: SparkSession, base: str, project: str = DEFAULT_PROJECT) -> DataFrame:
