@@ -7,17 +7,20 @@ already holds a committed result (``_SUCCESS``) is skipped, so replaying a
 micro-batch after a crash adds nothing and nothing is ever overwritten or
 deleted. Writes append; earlier partitions are never touched.
 
-Tables are created only by ``create_table`` (an explicit setup step); loads
-refuse tables that do not exist.
+A table exists when its schema file ``_schema.json`` does. Tables are created
+only by ``create_table`` (an explicit setup step); loads refuse tables that do
+not exist.
 """
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from spillway.session import path_exists
+from spillway.session import path_exists, read_text_file, write_text_file
 
 WRITE_COLUMN = "_write"
 
@@ -30,19 +33,20 @@ class TableStore:
     def path(self, table_id: int) -> str:
         return f"{self.root}/table_id={int(table_id)}"
 
+    def _schema_path(self, table_id: int) -> str:
+        return f"{self.path(table_id)}/_schema.json"
+
     def exists(self, table_id: int) -> bool:
-        return path_exists(self.spark, f"{self.path(table_id)}/_schema")
+        return path_exists(self.spark, self._schema_path(table_id))
 
     def create_table(self, table_id: int, schema: T.StructType) -> None:
-        """Create an empty table; refuses to replace an existing one."""
+        """Create an empty table (its schema file); refuses to replace an existing one."""
         if self.exists(table_id):
             raise ValueError(f"table {table_id} already exists")
-        self.spark.createDataFrame([], schema).coalesce(1).write.mode("errorifexists").parquet(
-            f"{self.path(table_id)}/_schema"
-        )
+        write_text_file(self.spark, self._schema_path(table_id), schema.json())
 
     def schema(self, table_id: int) -> T.StructType:
-        return self.spark.read.parquet(f"{self.path(table_id)}/_schema").schema
+        return T.StructType.fromJson(json.loads(read_text_file(self.spark, self._schema_path(table_id))))
 
     def append(self, table_id: int, rows: DataFrame, write_id: str, schema: T.StructType | None = None) -> bool:
         """Append ``rows`` (in table column order) once per ``write_id``.
