@@ -13,6 +13,7 @@ from envelopes import catalog_frames, envelopes, gz, message
 W = {"dataset": "web", "table": "views"}
 S = {"dataset": "shop", "table": "orders"}
 
+# Made-up messages, one per check; none of them is real traffic.
 CASES = [
     # (message id, attributes, payload, expected reason or None when written)
     ("no-map", None, "{}", "missing_route"),
