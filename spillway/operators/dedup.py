@@ -86,6 +86,7 @@ def join_kept(rows: DataFrame, kept: DataFrame) -> DataFrame:
     set is bounded: at most ``total / HOT_ID_COPIES`` ids can be hot, and the
     threshold is raised when that would exceed ``MAX_HOT_IDS``.
     """
+    kept = kept.persist()
     totals = kept.agg(F.sum("copies").alias("n")).collect()[0]["n"] or 0
     threshold = max(HOT_ID_COPIES, -(-totals // MAX_HOT_IDS))
     keys = ["id_kind", "dedup_id"]

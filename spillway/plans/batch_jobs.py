@@ -104,21 +104,24 @@ def with_log_offsets(df: DataFrame, order: list[str]) -> DataFrame:
     """Add ``offset``: the row's 0-based position in ``order``, computed without a
     single-partition sort.
 
-    Rows are range-partitioned and sorted within partitions, checkpointed so
-    the partitioning is fixed, counted per partition, and numbered by their
-    partition's starting offset plus their rank within it.
+    Rows are range-partitioned and sorted within partitions, then checkpointed
+    so the partitioning is fixed. ``monotonically_increasing_id`` then carries
+    each row's partition and its position inside it; per-partition counts (one
+    number per partition, collected) give every partition's starting offset.
     """
-    ranged = df.repartitionByRange(*[F.col(c) for c in order]).sortWithinPartitions(*order)
-    ranged = ranged.withColumn("_pid", F.spark_partition_id()).checkpoint()
-    counts = sorted((r["_pid"], r["n"]) for r in ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("n")).collect())
+    ranged = df.repartitionByRange(*[F.col(c) for c in order]).sortWithinPartitions(*order).checkpoint()
+    ranged = ranged.withColumn("_rid", F.monotonically_increasing_id())
+    pid = F.shiftright(F.col("_rid"), 33)
+    counts = sorted((r["p"], r["n"]) for r in ranged.groupBy(pid.alias("p")).agg(F.count(F.lit(1)).alias("n")).collect())
     starts, acc = {}, 0
-    for pid, n in counts:
-        starts[pid] = acc
+    for p, n in counts:
+        starts[p] = acc
         acc += n
-    start_map = F.create_map(*[x for pid, s in starts.items() for x in (F.lit(pid), F.lit(s))]) if starts else None
-    local = F.row_number().over(Window.partitionBy("_pid").orderBy(*order)) - 1
-    start = F.try_element_at(start_map, F.col("_pid")) if start_map is not None else F.lit(0)
-    return ranged.withColumn("offset", (start + local).cast("bigint")).drop("_pid")
+    local = F.col("_rid").bitwiseAND(F.lit((1 << 33) - 1))
+    start = F.lit(0).cast("bigint")
+    if starts:
+        start = F.try_element_at(F.create_map(*[x for p, s in starts.items() for x in (F.lit(p), F.lit(s))]), pid)
+    return ranged.withColumn("offset", (start + local).cast("bigint")).drop("_rid")
 
 
 def kafka_records(messages: DataFrame) -> DataFrame:
