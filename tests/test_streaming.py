@@ -122,3 +122,14 @@ def test_dedup_state_survives_restart(spark):
     run_once()
     got = sorted(r["message_id"] for r in spark.read.schema(ENVELOPE).parquet(out).collect())
     assert got == ["a", "c"]
+
+
+def test_subscription_stream_equals_batch_load_of_its_topic(spark, sf):
+    from spillway.plans.loads import ingest_topic_from_time
+    from spillway.streaming.jobs import ingest_stream
+
+    sub = log.read_subscriptions(spark, sf).orderBy("subscription").collect()[-1]
+    streamed = ingest_stream(spark, sf, horizon_seconds=30 * 24 * 3600, subscription=sub["subscription"])
+    batch = ingest_topic_from_time(spark, sf, topic=sub["topic"], start_time="2000-01-01 00:00:00")
+    assert sorted((tuple(r) for r in streamed.collect()), key=repr) == \
+        sorted((tuple(r) for r in batch.collect()), key=repr)
