@@ -14,12 +14,12 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spillway.llm import bitmap
 from spillway.llm.batches import ALNUM_SEPARATED, gram_hashes, slices, word_hashes
 from spillway.llm.tables import settled, utf8
 
 #: Words in a fingerprinted k-gram; spans shorter than this are fingerprinted whole.
 GRAM = 8
-BITMAP_BITS = 24
 
 
 def fingerprints(words: np.ndarray, span: int) -> np.ndarray:
@@ -33,25 +33,6 @@ def fingerprints(words: np.ndarray, span: int) -> np.ndarray:
     return np.unique(grams)
 
 
-def _bitmap(hashes: DataFrame) -> np.ndarray:
-    """One bit for each value that the low bits of a hash can have."""
-    slot = F.col("hash").bitwiseAND((1 << BITMAP_BITS) - 1)
-    rows = (
-        hashes.select(F.shiftright(slot, 5).alias("at"), F.expr("shiftleft(1L, int(hash & 31))").alias("bit"))
-        .groupBy("at")
-        .agg(F.bit_or("bit").alias("bits"))
-    )
-    out = np.zeros(1 << BITMAP_BITS - 5, np.uint32)
-    for row in rows.toLocalIterator():
-        out[row["at"]] = row["bits"]
-    return out
-
-
-def _in_bitmap(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    slot = (hashes & np.uint64((1 << BITMAP_BITS) - 1)).astype(np.int64)
-    return (bitmap[slot >> 5] >> (slot & 31).astype(np.uint32) & 1).astype(bool)
-
-
 def _matches(words: np.ndarray, items: list[np.ndarray], span: int) -> tuple[int, list[int]]:
     """How many of a document's words lie in windows of the items, and which items have such windows."""
     hit, found = np.zeros(len(words) + 1, np.int64), []
@@ -104,7 +85,7 @@ def contamination(docs: DataFrame, benchmark: DataFrame, span: int = 10) -> Data
         "benchmark-prints",
     )
     sizes = sorted(r["size"] for r in prints.select("size").distinct().collect())
-    known = docs.sparkSession.sparkContext.broadcast(_bitmap(prints))
+    known = docs.sparkSession.sparkContext.broadcast(bitmap.build(prints))
 
     @F.pandas_udf("n_words long, hashes array<long>")
     def doc_prints(texts: pd.Series) -> pd.DataFrame:
@@ -114,7 +95,7 @@ def contamination(docs: DataFrame, benchmark: DataFrame, span: int = 10) -> Data
             words, first = word_hashes(texts[a:b], ALNUM_SEPARATED)
             for start, end in zip(first[:-1], first[1:], strict=True):
                 own = words[start:end]
-                found = [x[_in_bitmap(known.value, x)] for x in (fingerprints(own, s) for s in sizes if s <= len(own))]
+                found = [x[bitmap.contains(known.value, x)] for x in (fingerprints(own, s) for s in sizes if s <= len(own))]
                 counts.append(end - start)
                 hashes.append(np.concatenate(found).view(np.int64) if found else [])
         return pd.DataFrame({"n_words": counts, "hashes": hashes})

@@ -99,14 +99,16 @@ def repeated_filter(docs: DataFrame, min_chars: int, most_bits: int) -> np.ndarr
 def drop_repeated_lines(docs: DataFrame, min_chars: int = 40, min_docs: int = 5, most_bits: int = 1 << 28) -> DataFrame:
     """Keep each line that many documents share only in the document of the largest doc_id.
 
-    Takes (doc_id, text) and returns one row per input row: doc_id, n_lines,
-    n_dropped and text, the remaining lines. A line counts by its key (see
+    Takes rows with at least doc_id and text and returns each with all its
+    columns, text now holding the remaining lines, and the counts n_lines and
+    n_dropped, which replace columns so named. A line counts by its key (see
     `line_key`); keys of at least `min_chars` code points in at least `min_docs`
     rows lose all their lines elsewhere. A null or empty text is one empty line.
     Rows with equal doc_id count each and keep or lose lines alike; a row
-    without doc_id counts but loses nothing. Other columns are not read.
+    without doc_id counts but loses nothing.
     """
-    docs = docs.select("doc_id", "text")
+    others = [c for c in docs.columns if c not in ("text", "n_lines", "n_dropped")]
+    docs = docs.select("doc_id", "text", F.struct(*others).alias("row"))
     shared = docs.sparkSession.sparkContext.broadcast(repeated_filter(docs, min_chars, most_bits).tobytes())
 
     @F.pandas_udf("array<binary>")
@@ -138,5 +140,5 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = 40, min_docs: int = 5,
         .groupBy("doc_id")
         .agg(F.collect_set("key").alias("keys"))
     )
-    cleaned = docs.join(dropped, "doc_id", "left").select("doc_id", without(utf8("text"), "keys").alias("kept"))
-    return cleaned.select("doc_id", "kept.n_lines", "kept.n_dropped", F.col("kept.text").cast("string").alias("text"))
+    cleaned = docs.join(dropped, "doc_id", "left").select("row", without(utf8("text"), "keys").alias("kept"))
+    return cleaned.select("row.*", F.col("kept.text").cast("string").alias("text"), "kept.n_lines", "kept.n_dropped")

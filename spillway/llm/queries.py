@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spillway.llm import decontaminate, line_dedup, mixing, toxicity
+from spillway.llm import decontaminate, line_dedup, mixing, similarity, toxicity
 from spillway.llm.tables import is_held_out, table
 
 
@@ -41,3 +41,8 @@ def mix_sources(spark: SparkSession, folder: str) -> DataFrame:
     """The order in which a training run reads the documents, small sources up to twice."""
     mix = mixing.mixed(table(spark, folder, "documents"), max_repeats=2.0)
     return mix.select("doc_id", "source", "mix_pass", "mix_order")
+
+
+def link_similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share four fifths of their five-word shingles."""
+    return similarity.similar_documents(table(spark, folder, "documents"))
