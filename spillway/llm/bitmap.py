@@ -6,11 +6,11 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BITS = 24
+BITS = 26
 
 
 def build(hashes: DataFrame) -> np.ndarray:
-    """The bitmap of a table's column `hash` (long). However large the table, 2**19 rows reach the driver at most."""
+    """The bitmap of a table's column `hash` (long). However large the table, 2**21 rows reach the driver at most."""
     slot = F.col("hash").bitwiseAND((1 << BITS) - 1)
     words = (
         hashes.select(F.shiftright(slot, 5).alias("at"), F.expr("shiftleft(1L, int(hash & 31))").alias("bit"))

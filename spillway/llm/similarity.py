@@ -89,12 +89,6 @@ def common_shingles(docs: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]
     return known[order], np.log2(top["n"].to_numpy()).astype(np.uint8)[order]
 
 
-def _shared(prefixes: DataFrame) -> DataFrame:
-    """The rows (token, node, n) whose token more than one node has."""
-    tokens = prefixes.groupBy("token").agg(F.min("node").alias("x"), F.max("node").alias("y")).where("x != y").select("token")
-    return prefixes.join(tokens, "token").distinct()
-
-
 def _may_link(percent: int) -> Column:
     """Whether sizes and parity sketches (a_n, a_bits, b_n, b_bits) leave room for enough similarity."""
     apart = sum(F.bit_count(F.col(f"a_bits.w{i}").bitwiseXOR(F.col(f"b_bits.w{i}"))) for i in range(SKETCH_WORDS))
@@ -117,45 +111,66 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
     spark = docs.sparkSession
     docs = docs.select("doc_id", "text")
     common = spark.sparkContext.broadcast(common_shingles(docs, size))
+    words = [f"w{i}" for i in range(SKETCH_WORDS)]
+
+    @F.pandas_udf("n long, node long, tokens array<long>, " + ", ".join(f"{w} long" for w in words))
+    def sketch(texts: pd.Series) -> pd.DataFrame:
+        rows = []
+        for shingles in shingle_sets(list(texts), size):
+            node = mix(np.add.reduce(mix(shingles + np.uint64(1)), keepdims=True, dtype=np.uint64) + np.uint64(len(shingles)))
+            rows.append((len(shingles), node.view(np.int64)[0], prefix(shingles, common.value, 1, percent).view(np.int64), *parity(shingles)))
+        return pd.DataFrame(rows, columns=["n", "node", "tokens", *words])
+
+    sketches = settled(docs.select("doc_id", sketch(utf8("text")).alias("s")).select("doc_id", "s.n", "s.node", "s.tokens", F.struct(*(f"s.{w}" for w in words)).alias("bits")), "sketches")
+    nodes = sketches.where("n > 0").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
+    marks = settled(sketches.where("n > 0").select("doc_id", "node", "n", "bits").join(nodes, ["doc_id", "node"]).dropDuplicates(["node"]), "marks")
+
+    # tokens that several nodes have; where just two rows have one, these are the pair
+    met = sketches.select(F.explode("tokens").alias("token"), "node").groupBy("token").agg(F.min("node").alias("a"), F.max("node").alias("b"), F.count("*").alias("rows"))
+    met = settled(met.where("a != b"), "met")
+
+    def with_marks(pairs: DataFrame, *names: str) -> DataFrame:
+        for x in names:
+            pairs = pairs.join(marks.select(F.col("node").alias(x), F.col("n").alias(f"{x}_n"), F.col("bits").alias(f"{x}_bits")), x)
+        return pairs
+
+    couples = settled(with_marks(met.where("rows = 2").select("a", "b").distinct(), "a", "b").where(_may_link(percent)).select("a", "b"), "couples")
+    busy = met.where("rows > 2").select(F.col("token").alias("hash"))
+    filled = spark.sparkContext.broadcast(bitmap.build(busy))
+
+    @F.pandas_udf("array<long>")
+    def busy_only(tokens: pd.Series) -> pd.Series:
+        joined = np.concatenate([*tokens, np.zeros(0, np.int64)])
+        keep = bitmap.contains(filled.value, joined)
+        ends = np.cumsum([len(t) for t in tokens])
+        return pd.Series([joined[end - len(t) : end][keep[end - len(t) : end]] for t, end in zip(tokens, ends, strict=True)])
+
+    rows = sketches.select("node", "n", "bits", F.explode(busy_only("tokens")).alias("token"))
+    rows = rows.join(busy.withColumnRenamed("hash", "token"), "token", "left_semi").dropDuplicates(["token", "node"])
+    crowds = settled(rows.select("token", "node", "n", "bits"), "crowds")
 
-    def tokens_under(order: int):
-        @F.pandas_udf("n long, node long, tokens array<long>")
-        def sketch(texts: pd.Series) -> pd.DataFrame:
-            rows = []
-            for shingles in shingle_sets(list(texts), size):
-                node = mix(np.add.reduce(mix(shingles + np.uint64(1)), keepdims=True, dtype=np.uint64) + np.uint64(len(shingles)))
-                rows.append((len(shingles), node.view(np.int64)[0], prefix(shingles, common.value, order, percent).view(np.int64)))
-            return pd.DataFrame(rows, columns=["n", "node", "tokens"])
-
-        return sketch(utf8("text"))
-
-    def exploded(sketches: DataFrame) -> DataFrame:
-        return sketches.select(F.explode("sketch.tokens").alias("token"), "sketch.node", "sketch.n")
-
-    sketches = settled(docs.select("doc_id", tokens_under(1).alias("sketch")), "sketches")
-    nodes = sketches.select("doc_id", "sketch.n", "sketch.node")
-    first = settled(_shared(exploded(sketches)), "shared-first")
+    def side(name: str) -> list[Column]:
+        return [F.col("node").alias(name), F.col("n").alias(f"{name}_n"), F.col("bits").alias(f"{name}_bits")]
 
-    # the texts of documents that met another under the first order, one for each node
-    met = nodes.join(first.select("node").distinct(), "node", "left_semi").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
-    met = settled(met.withColumn("hash", F.xxhash64("doc_id")), "met")
-    near = spark.sparkContext.broadcast(bitmap.build(met))
+    # only nodes that some other may link with need their texts
+    others = crowds.select(F.col("token").alias("t"), *side("b"))
+    crowds = crowds.select("token", *side("a")).join(others, (F.col("token") == F.col("t")) & (F.col("a") != F.col("b")) & _may_link(percent), "left_semi")
+    crowds = settled(crowds.select("token", F.col("a").alias("node"), F.col("a_n").alias("n"), F.col("a_bits").alias("bits")), "crowds")
+    wanted = crowds.select("node").unionAll(couples.select("a")).unionAll(couples.select("b")).distinct()
+    wanted = settled(marks.join(wanted, "node", "left_semi").select("doc_id", "node", F.xxhash64("doc_id").alias("hash")), "wanted")
+    near = spark.sparkContext.broadcast(bitmap.build(wanted))
 
     @F.pandas_udf("boolean")
-    def may_have_met(hashes: pd.Series) -> pd.Series:
+    def may_be_wanted(hashes: pd.Series) -> pd.Series:
         return pd.Series(bitmap.contains(near.value, hashes.to_numpy()))
 
-    @F.pandas_udf(", ".join(f"w{i} long" for i in range(SKETCH_WORDS)))
-    def bits(texts: pd.Series) -> pd.DataFrame:
-        rows = np.array([parity(x) for x in shingle_sets(list(texts), size)]).reshape(-1, SKETCH_WORDS)
-        return pd.DataFrame(rows, columns=[f"w{i}" for i in range(SKETCH_WORDS)])
+    @F.pandas_udf("node long, tokens array<long>")
+    def second_order(texts: pd.Series, nodes: pd.Series) -> pd.DataFrame:
+        sets = shingle_sets(list(texts), size)
+        return pd.DataFrame({"node": nodes, "tokens": [prefix(x, common.value, 2, percent).view(np.int64) for x in sets]})
 
-    texts = docs.where(may_have_met(F.xxhash64("doc_id"))).join(met.select("doc_id").distinct(), "doc_id", "left_semi")
-    texts = settled(texts.select("text", tokens_under(2).alias("sketch"), bits(utf8("text")).alias("bits")), "near-texts")
-    second = settled(_shared(exploded(texts)), "shared-second")
-    first = first.join(second.select("node").distinct(), "node", "left_semi")
-    marks = texts.select(F.col("sketch.node").alias("node"), "bits").distinct()
-    texts = texts.select(F.col("sketch.node").alias("node"), "text")
+    texts = docs.where(may_be_wanted(F.xxhash64("doc_id"))).join(wanted, "doc_id")
+    texts = settled(texts.select("text", second_order(utf8("text"), "node").alias("s")).select("text", "s.node", "s.tokens"), "near-texts")
 
     @F.pandas_udf("boolean")
     def linked(a: pd.Series, b: pd.Series, a_text: pd.Series, b_text: pd.Series) -> pd.Series:
@@ -169,46 +184,46 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
         return pd.Series(out, dtype=bool)
 
     def verified(pairs: DataFrame) -> DataFrame:
-        pairs = pairs.join(texts.select(F.col("node").alias("a"), utf8("text").alias("a_text")), "a")
-        pairs = pairs.join(texts.select(F.col("node").alias("b"), utf8("text").alias("b_text")), "b")
-        return pairs.where(linked("a", "b", "a_text", "b_text")).select("a", "b")
-
-    def apart(shared: DataFrame, roots: DataFrame) -> DataFrame:
-        """The rows of tokens whose nodes are in more than one component, with component and parity sketch."""
-        rows = shared.join(roots, "node", "left").select("token", "node", "n", F.coalesce("root", "node").alias("root"))
+        """The pairs that meet under the second order too and whose texts are similar enough."""
+        for x in "ab":
+            pairs = pairs.join(texts.select(F.col("node").alias(x), utf8("text").alias(f"{x}_text"), F.col("tokens").alias(f"{x}_tokens")), x)
+        return pairs.where(F.arrays_overlap("a_tokens", "b_tokens")).where(linked("a", "b", "a_text", "b_text")).select("a", "b")
+
+    def apart(rows: DataFrame, roots: DataFrame) -> DataFrame:
+        """The rows of tokens whose nodes are in more than one component, each with its component."""
+        rows = rows.select("token", "node", "n", "bits").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
         split = rows.groupBy("token").agg(F.min("root").alias("x"), F.max("root").alias("y")).where("x != y").select("token")
-        return settled(rows.join(split, "token", "left_semi").join(marks, "node"), "apart")
+        return settled(rows.join(split, "token", "left_semi"), "apart")
 
-    def to_compare(rows: DataFrame) -> int:
-        """How many pairs of nodes in different components all tokens together hold."""
+    def to_compare(rows: DataFrame) -> tuple[float, int]:
+        """How many pairs of nodes in different components all tokens together hold, and how many rows."""
         sizes = rows.groupBy("token", "root").agg(F.count("*").cast("double").alias("n"))
         sizes = sizes.groupBy("token").agg(F.sum("n").alias("all"), F.sum(F.col("n") * F.col("n")).alias("own"))
-        return (sizes.agg(F.sum(F.col("all") * F.col("all") - F.col("own"))).first()[0] or 0) / 2
-
-    def side(name: str) -> list[Column]:
-        return [F.col("node").alias(name), F.col("n").alias(f"{name}_n"), F.col("bits").alias(f"{name}_bits"), F.col("root").alias(f"{name}_root")]
+        pairs, n = sizes.agg(F.sum(F.col("all") * F.col("all") - F.col("own")), F.sum("all")).first()
+        return (pairs or 0) / 2, n or 0
 
     def with_leaders(rows: DataFrame, turn: int) -> DataFrame:
         """Each node with one node of each of its tokens, another in each turn."""
         leaders = rows.groupBy("token").agg(F.min(F.struct(F.xxhash64("node", F.lit(turn)), "node", "n", "bits", "root")).alias("leader"))
-        pairs = rows.join(leaders, "token").select(*side("a"), *(F.col(f"leader.{c}").alias(f"b{x}") for c, x in (("node", ""), ("n", "_n"), ("bits", "_bits"), ("root", "_root"))))
+        leader = leaders.select("token", "leader.*").select("token", *side("b"), F.col("root").alias("b_root"))
+        pairs = rows.select("token", *side("a"), F.col("root").alias("a_root")).join(leader, "token")
         return pairs.where("a_root != b_root").where(_may_link(percent)).select("a", "b").distinct()
 
     def all_pairs(rows: DataFrame) -> DataFrame:
-        pairs = rows.select("token", *side("a")).join(rows.select("token", *side("b")), "token")
+        pairs = rows.select("token", *side("a"), F.col("root").alias("a_root")).join(rows.select("token", *side("b"), F.col("root").alias("b_root")), "token")
         return pairs.where("a_root < b_root").where(_may_link(percent)).select("a", "b").distinct()
 
-    links, roots = spark.createDataFrame([], "a long, b long"), spark.createDataFrame([], "node long, root long")
-    rest = apart(first, roots)
-    before, left, turn = float("inf"), to_compare(rest), 0
-    while left > rest.count() and left < 0.8 * before:
+    links = settled(verified(couples), "links-so-far")
+    roots = components(links)
+    rest = apart(crowds, roots)
+    before, (left, size_left), turn = float("inf"), to_compare(rest), 0
+    while left > size_left and left < 0.8 * before:
         links = settled(links.unionAll(verified(with_leaders(rest, turn))), "links-so-far")
         roots = components(links)
-        rest = apart(rest.select("token", "node", "n"), roots)
-        before, left, turn = left, to_compare(rest), turn + 1
-    links = links.unionAll(verified(all_pairs(rest).intersect(all_pairs(apart(second, roots)))))
-    roots = components(links)
-    grouped = nodes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+        rest = apart(rest, roots)
+        before, (left, size_left), turn = left, to_compare(rest), turn + 1
+    roots = components(links.unionAll(verified(all_pairs(rest))))
+    grouped = sketches.select("doc_id", "n", "node").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     smallest = grouped.where("n > 0").groupBy("root").agg(F.min("doc_id").alias("smallest"))
     return grouped.join(smallest, "root", "left").select(
         "doc_id", F.col("n").alias("n_shingles"), F.when(F.col("n") > 0, F.col("smallest")).otherwise(F.col("doc_id")).alias("component_id")
