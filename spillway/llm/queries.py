@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spillway.llm import decontaminate, line_dedup, mixing, similarity, toxicity
+from spillway.llm import decontaminate, language, line_dedup, mixing, neighbours, quality, similarity, toxicity, warc
 from spillway.llm.tables import is_held_out, table
 
 
@@ -46,3 +46,31 @@ def mix_sources(spark: SparkSession, folder: str) -> DataFrame:
 def link_similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share four fifths of their five-word shingles."""
     return similarity.similar_documents(table(spark, folder, "documents"))
+
+
+def identify_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learned from two thirds of those that name one."""
+    docs = table(spark, folder, "documents").select("doc_id", "text", "lang")
+    model = language.learn(docs.where(~is_held_out()))
+    found = docs.select("doc_id", is_held_out().alias("held_out"), language.language(model, F.col("text")).alias("found"))
+    return found.select("doc_id", "held_out", "found.lang_pred", "found.score")
+
+
+def score_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of every document; its source is the site and the languages of a source are the sections."""
+    docs = table(spark, folder, "documents").select("doc_id", "text", F.col("source").alias("site"), F.col("lang").alias("section"))
+    labels = table(spark, folder, "labels").select("doc_id", "quality")
+    scored = quality.document_quality(docs, docs.where(~is_held_out()).join(labels, "doc_id"))
+    return scored.withColumn("held_out", is_held_out()).withColumn("keep", F.col("score") >= 0.5)
+
+
+def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page written to compressed archives and read back, with the record it became."""
+    archives = warc.write_pages(table(spark, folder, "pages"))
+    return warc.read_pages(archives).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest embeddings of every twentieth one, by inner product."""
+    vectors = table(spark, folder, "embeddings")
+    return neighbours.nearest(vectors, vectors.where("vec_id % 20 = 0"))

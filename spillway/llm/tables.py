@@ -30,3 +30,10 @@ def utf8(column: str) -> Column:
 def is_held_out(column: str = "doc_id") -> Column:
     """Marks the third of the documents that no model learns from."""
     return F.coalesce(F.crc32(F.col(column).cast("string").cast("binary")) % 3 == 1, F.lit(False))
+
+
+def sampled(df: DataFrame, key: str, n: int) -> DataFrame:
+    """The `n` rows of smallest key hash (with all that tie), found without moving whole rows."""
+    hashed = F.xxhash64(key)
+    last = df.select(hashed.alias("h")).orderBy("h").limit(n).agg(F.max("h")).first()[0]
+    return df.where(hashed <= F.lit(last))

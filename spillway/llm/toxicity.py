@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spillway.llm import logistic
+from spillway.llm.tables import sampled, utf8
 
 #: Put before each window. It costs the same under both dictionaries and makes
 #: every frame a compressed one, so that the length of a short window shows.
@@ -132,14 +133,13 @@ def _odds(evidence: Evidence, texts: list[bytes], labels: list[int]) -> dict[tup
 
 
 def fit(texts: Iterable[bytes], labels: Iterable[int], dictionary_bytes: int = 4096) -> ToxicityModel:
-    """Learn from labelled texts (1: toxic): half of them train the dictionaries, the others set the thresholds."""
+    """Learn from labelled texts (1: toxic).
+
+    All of them train the dictionaries, which hold only what many toxic texts
+    share; the table of odds and the weights each see every other text.
+    """
     texts, labels = list(texts), [int(y) for y in labels]
-    seen: Counter[int] = Counter()
-    halves: tuple[list, list] = ([], [])
-    for text, label in zip(texts, labels, strict=True):
-        halves[seen[label] % 2].append((text, label))
-        seen[label] += 1
-    toxic, ordinary = ([t for t, y in halves[0] if y == k] for k in (1, 0))
+    toxic, ordinary = ([t for t, y in zip(texts, labels, strict=True) if y == k] for k in (1, 0))
     telling = telling_pieces(toxic, ordinary)
     samples = [b"".join(covered(w, telling) for w in windows(t)) for t in toxic]
     made = [train_dictionary(samples, dictionary_bytes), train_dictionary([b" ".join(t.lower().split()) for t in ordinary], dictionary_bytes)]
@@ -148,20 +148,17 @@ def fit(texts: Iterable[bytes], labels: Iterable[int], dictionary_bytes: int = 4
         for d in made
     ]
     model = ToxicityModel([(d.as_bytes(), k) for d, k in zip(made, kinds, strict=True)], {}, np.zeros(STRONGEST + 1))
-    rest = halves[1]
-    if rest:
-        # the table and the weights see different texts, so that neither trusts chance
-        first, second = rest[::2], rest[1::2] or rest
-        evidence = Evidence(model)
-        model.odds = _odds(evidence, *map(list, zip(*first, strict=True)))
+    if texts:
+        by_label = sorted(range(len(texts)), key=labels.__getitem__)
+        first, second = by_label[::2], by_label[1::2] or by_label
+        model.odds = _odds(Evidence(model), [texts[i] for i in first], [labels[i] for i in first])
         evidence = Evidence(model)
-        features = np.array([evidence.strongest(t) for t, _ in second])
-        model.weights = logistic.fit(features, np.array([y for _, y in second]))
-        model.odds = _odds(evidence, *map(list, zip(*rest, strict=True)))
+        model.weights = logistic.fit(np.array([evidence.strongest(texts[i]) for i in second]), np.array([labels[i] for i in second]), ridge=0.1)
+        model.odds = _odds(evidence, texts, labels)
     return model
 
 
-def learn(labelled: DataFrame, per_label: int = 6000, longest: int = 20_000) -> ToxicityModel:
+def learn(labelled: DataFrame, per_label: int = 4000, longest: int = 20_000) -> ToxicityModel:
     """Fit on a bounded sample of (doc_id, text, toxic): at most `per_label` texts of each label, in hash order.
 
     Texts of over `longest` bytes and rows with a null text or label are not learned from.
@@ -169,8 +166,9 @@ def learn(labelled: DataFrame, per_label: int = 6000, longest: int = 20_000) ->
     usable = labelled.where(F.col("toxic").isin(0, 1) & (F.octet_length("text") <= longest))
     rows = []
     for label in (1, 0):
-        chosen = usable.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"), "text").limit(per_label)
-        rows += [(bytes(r.text), label) for r in chosen.select(F.col("text").cast("binary").alias("text")).collect()]
+        chosen = sampled(usable.where(F.col("toxic") == label), "doc_id", per_label)
+        texts = chosen.orderBy(F.xxhash64("doc_id"), "text").select(utf8("text").alias("text")).collect()
+        rows += [(bytes(r.text), label) for r in texts]
     return fit([t for t, _ in rows], [y for _, y in rows])
 
 
