@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spillway.llm import decontaminate, language, line_dedup, mixing, neighbours, quality, similarity, toxicity, warc
+from spillway.llm import decontaminate, language, line_dedup, mixing, neighbours, quality, similarity, substrings, toxicity, warc
 from spillway.llm.tables import is_held_out, table
 
 
@@ -74,3 +74,9 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest embeddings of every twentieth one, by inner product."""
     vectors = table(spark, folder, "embeddings")
     return neighbours.nearest(vectors, vectors.where("vec_id % 20 = 0"))
+
+
+def drop_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents without the passages of 400 bytes or more that occur more than once."""
+    kept = substrings.drop_repeated_strings(table(spark, folder, "documents"))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
