@@ -36,11 +36,14 @@ def _powers(name: str, base: int, n: int) -> np.ndarray:
     return table[:n]
 
 
-def passages(text: bytes | None, length: int, gram: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Runs of starts whose strings of `length` bytes have the same key: keys, first and last starts."""
+def passages(text: bytes | None, length: int, gram: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Runs of starts whose strings of `length` bytes have the same key: keys, first and last starts.
+
+    The fourth array has each key as often as its `gram` bytes stand in the text.
+    """
     n = len(text or b"")
     if n < length:
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64)
     sums = np.zeros(n + 1, np.uint64)
     np.cumsum(_BYTES[np.frombuffer(text, np.uint8)] * _powers("up", BASE, n), out=sums[1:])
     grams = mix((sums[gram:] - sums[:-gram]) * _powers("down", pow(BASE, -1, 1 << 64), n - gram + 1))
@@ -52,7 +55,9 @@ def passages(text: bytes | None, length: int, gram: int) -> tuple[np.ndarray, np
     behind = np.minimum.accumulate(blocks[:, ::-1], axis=1)[:, ::-1].ravel()
     keys = np.minimum(behind[: n - length + 1], ahead[width - 1 : n - gram + 1])
     first = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1])))
-    return keys[first], first, np.append(first[1:], len(keys)) - 1
+    known = np.unique(keys[first])
+    at = np.minimum(np.searchsorted(known, grams), len(known) - 1)
+    return keys[first], first, np.append(first[1:], len(keys)) - 1, grams[known[at] == grams]
 
 
 def suffix_array(data: np.ndarray, longest: int) -> tuple[np.ndarray, np.ndarray]:
@@ -151,7 +156,7 @@ def drop_repeated_strings(docs: DataFrame, length: int = 400, gram: int = 160) -
 
     @F.pandas_udf("array<long>")
     def keys_of(texts: pd.Series) -> pd.Series:
-        return pd.Series([passages(t, length, gram)[0].view(np.int64) for t in texts])
+        return pd.Series([passages(t, length, gram)[3].view(np.int64) for t in texts])
 
     keys = docs.select(F.explode(keys_of(utf8("text"))).alias("hash")).groupBy("hash").count().where("count > 1")
     repeated = spark.sparkContext.broadcast(bitmap.build(keys))
@@ -160,7 +165,7 @@ def drop_repeated_strings(docs: DataFrame, length: int = 400, gram: int = 160) -
     def suspects(texts: pd.Series) -> pd.Series:
         out = []
         for text in texts:
-            found, first, last = passages(text, length, gram)
+            found, first, last, _ = passages(text, length, gram)
             hits = np.flatnonzero(bitmap.contains(repeated.value, found)) if len(found) else []
             out.append([{"key": int(found[i].view(np.int64)), "start": int(first[i]), "passage": text[first[i] : last[i] + length]} for i in hits])
         return pd.Series(out)
