@@ -81,7 +81,7 @@ def text_schema(columns: list[tuple[str, str]]) -> T.StructType:
     return T.StructType([T.StructField(name, text_type(parse_type(t))) for name, t in columns])
 
 
-ZONE_SUFFIX = r"(Z|[+-][0-9]{2}:[0-9]{2})$"
+ZONE_SUFFIX = r"(Z|[+-][0-9]{2}:[0-9]{2})\z"
 
 
 def typed_value(text: Column, dt: T.DataType) -> Column:
@@ -103,11 +103,11 @@ def typed_value(text: Column, dt: T.DataType) -> Column:
     return text.try_cast(dt)
 
 
-BIGINT_TEXT = r"^-?[0-9]+$"
-NUMERIC_TEXT = r"^-?[0-9]+(\.[0-9]+)?$"
-DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?(Z|[+-][0-9]{2}:[0-9]{2})?$"
-BASE64_TEXT = r"^([A-Za-z0-9+/]{4})*([A-Za-z0-9+/]{2}==|[A-Za-z0-9+/]{3}=)?$"
+BIGINT_TEXT = r"^-?[0-9]+\z"
+NUMERIC_TEXT = r"^-?[0-9]+(\.[0-9]+)?\z"
+DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?(Z|[+-][0-9]{2}:[0-9]{2})?\z"
+BASE64_TEXT = r"^([A-Za-z0-9+/]{4})*([A-Za-z0-9+/]{2}==|[A-Za-z0-9+/]{3}=)?\z"
 
 
 def _decimal_fits(text: Column, precision: int, scale: int) -> Column:

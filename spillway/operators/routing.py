@@ -71,7 +71,7 @@ def filter_compression(df: DataFrame) -> DataFrame:
     return filter_routable(df).withColumn("codec", codec_col()).where(F.col("codec").isNotNull())
 
 
-SAFE_NAME = "^[A-Za-z0-9_]+$"
+SAFE_NAME = r"^[A-Za-z0-9_]+\z"
 
 
 def name_problem(dataset: Column, table_name: Column) -> Column:

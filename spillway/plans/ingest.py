@@ -16,6 +16,7 @@ replayed batch adds nothing.
 
 from __future__ import annotations
 
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -28,7 +29,7 @@ from spillway.operators.dedup import dedup_messages, with_dedup_id
 from spillway.operators.routing import DEFAULT_PROJECT, attr, counter_name_col
 from spillway.plans.loader import classify
 from spillway.sinks.tables import PartitionedLog, TableStore
-from spillway.sources.log import ENVELOPE_COLUMNS
+from spillway.sources.log import ENVELOPE, ENVELOPE_COLUMNS
 
 # Table writes submitted at once per batch.
 TABLE_WRITERS = 8
@@ -137,7 +138,10 @@ class Loader:
     # Results -------------------------------------------------------------
 
     def staged(self) -> DataFrame:
-        return self.stage_log.read()
+        """Every classified message; none when nothing has arrived yet."""
+        nothing = classify(self.spark.createDataFrame([], ENVELOPE), self.catalog, self.project, self.max_bytes)
+        nothing = nothing.select(*[F.col("facts.row_json").alias(c) if c == "row_json" else F.col(c) for c in STAGE_COLUMNS])
+        return self.stage_log.read(nothing.schema)
 
     def outcome_counts(self) -> DataFrame:
         """Messages and wire bytes per dataset, table_name and outcome, all loads."""
@@ -205,8 +209,13 @@ def batch_duplicates(messages: DataFrame) -> DataFrame:
     )
 
 
-def load_batch(loader: Loader, messages: DataFrame, write_id: str = "batch") -> DataFrame:
-    """Deduplicate a whole batch and load it; returns the outcome counts."""
+def load_batch(loader: Loader, messages: DataFrame, write_id: str | None = None) -> DataFrame:
+    """Deduplicate a whole batch and load it; returns the outcome counts.
+
+    Repeating a load under the same ``write_id`` adds nothing; without one,
+    each call is a load of its own.
+    """
+    write_id = write_id or f"batch-{uuid.uuid4().hex[:12]}"
     kept = dedup_messages(messages).drop("id_kind", "dedup_id", "copies")
     dups = batch_duplicates(messages)
     loader.load(kept, write_id)

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import json
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -104,4 +105,9 @@ class PartitionedLog:
         reader = self.spark.read.option("basePath", self.root)
         if schema is not None:
             reader = reader.schema(T.StructType(schema.fields + [T.StructField(WRITE_COLUMN, T.StringType())]))
-        return reader.parquet(f"{self.root}/{WRITE_COLUMN}=*")
+        try:
+            return reader.parquet(f"{self.root}/{WRITE_COLUMN}=*")
+        except AnalysisException as err:  # no write yet: the glob matches nothing
+            if schema is None or err.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return self.spark.createDataFrame([], schema)

@@ -106,9 +106,11 @@ def from_topic(df: DataFrame, topic: str, start_time) -> DataFrame:
     """Messages of ``topic`` published at or after ``start_time``.
 
     Works on a batch or a stream; the publish-time test makes a topic read see
-    only what was published after it started, however late it arrives.
+    only what was published after it started, however late it arrives. Without
+    a start time it sees the whole topic.
     """
-    return df.where((F.col("topic") == F.lit(topic)) & (F.col("publish_time") >= F.lit(start_time).cast("timestamp")))
+    df = df.where(F.col("topic") == F.lit(topic))
+    return df if start_time is None else df.where(F.col("publish_time") >= F.lit(start_time).cast("timestamp"))
 
 
 def read_topic(spark: SparkSession, log_path: str, topic: str, start_time,

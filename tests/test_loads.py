@@ -19,7 +19,7 @@ def batch_load(spark, sf):
     catalog = Catalog(spark, log.read_dest_tables(spark, sf), log.read_dest_columns(spark, sf))
     loader = Loader(spark, catalog, LoadPaths(new_run_dir(spark, "test-load")))
     create_catalog_tables(catalog, loader.store)
-    counts = load_batch(loader, log.read_messages(spark, sf))
+    counts = load_batch(loader, log.read_messages(spark, sf), "batch")
     return catalog, loader, {tuple(r[:3]): (r["messages"], r["wire_bytes"]) for r in counts.collect()}
 
 
