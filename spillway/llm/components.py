@@ -21,17 +21,21 @@ def _to_smallest(links: DataFrame, both_ways: bool) -> DataFrame:
     return tied.where("a != b").distinct()
 
 
+def shortened(links: DataFrame) -> DataFrame:
+    """Links (a, b), b the smaller, that connect the same nodes by shorter ways; a star becomes one around its smallest node."""
+    return _to_smallest(_to_smallest(links, True), False)
+
+
 def components(links: DataFrame) -> DataFrame:
     """For each node of the links (a, b) the smallest node it is connected with: (node, root), roots left out.
 
     Repeated large-star and small-star steps; their number grows with the
     logarithm of the longest chain. Each result is written to the shared folder.
     """
-    links = settled(links.select("a", "b").where("a != b").distinct(), "links")
-    before = None
     while True:
-        links = settled(_to_smallest(_to_smallest(links, True), False), "links")
-        now = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == before:
+        links = settled(shortened(links), "links")
+        ends = links.select(F.col("a").alias("node"), F.lit(1).alias("up")).unionAll(links.select("b", F.lit(0)))
+        seen = ends.groupBy("node").agg(F.sum("up").alias("up"), F.min("up").alias("least"))
+        # done when each node has one link up, or only links from below
+        if seen.where("up > 1 or (up = 1 and least = 0)").isEmpty():
             return links.select(F.col("a").alias("node"), F.col("b").alias("root"))
-        before = now

@@ -20,11 +20,13 @@ from pyspark.sql import functions as F
 
 from spillway.llm import bitmap
 from spillway.llm.batches import SPACE_SEPARATED, gram_hashes, mix, slices, word_hashes
-from spillway.llm.components import components
+from spillway.llm.components import components, shortened
 from spillway.llm.tables import settled, utf8
 
 COMMON_IN_BATCH = 4
 MOST_COMMON = 200_000
+#: With so many partners a row or fewer, all pairs that are left are compared without further leaders.
+FEW_PARTNERS = 16
 #: 64-bit words of a parity sketch.
 SKETCH_WORDS = 8
 
@@ -65,6 +67,12 @@ def parity(shingles: np.ndarray) -> np.ndarray:
     return np.packbits(places.astype(np.uint8) & 1).view(np.int64)
 
 
+def node_of(shingles: np.ndarray) -> np.int64:
+    """A hash of the whole set: equal sets are one node."""
+    total = np.add.reduce(mix(shingles + np.uint64(1)), keepdims=True, dtype=np.uint64)
+    return mix(total + np.uint64(len(shingles))).view(np.int64)[0]
+
+
 def _common_in_batches(size: int):
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
@@ -117,13 +125,13 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
     def sketch(texts: pd.Series) -> pd.DataFrame:
         rows = []
         for shingles in shingle_sets(list(texts), size):
-            node = mix(np.add.reduce(mix(shingles + np.uint64(1)), keepdims=True, dtype=np.uint64) + np.uint64(len(shingles)))
-            rows.append((len(shingles), node.view(np.int64)[0], prefix(shingles, common.value, 1, percent).view(np.int64), *parity(shingles)))
+            rows.append((len(shingles), node_of(shingles), prefix(shingles, common.value, 1, percent).view(np.int64), *parity(shingles)))
         return pd.DataFrame(rows, columns=["n", "node", "tokens", *words])
 
-    sketches = settled(docs.select("doc_id", sketch(utf8("text")).alias("s")).select("doc_id", "s.n", "s.node", "s.tokens", F.struct(*(f"s.{w}" for w in words)).alias("bits")), "sketches")
-    nodes = sketches.where("n > 0").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
-    marks = settled(sketches.where("n > 0").select("doc_id", "node", "n", "bits").join(nodes, ["doc_id", "node"]).dropDuplicates(["node"]), "marks")
+    bits = F.struct(*words).alias("bits")
+    sketches = settled(docs.select("doc_id", sketch(utf8("text")).alias("s")).select("doc_id", "s.*"), "sketches")
+    marks = sketches.where("n > 0").groupBy("node").agg(F.min("doc_id").alias("doc_id"), *(F.min(x).alias(x) for x in ["n", *words]))
+    marks = settled(marks.select("doc_id", "node", "n", bits), "marks")
 
     # tokens that several nodes have; where just two rows have one, these are the pair
     met = sketches.select(F.explode("tokens").alias("token"), "node").groupBy("token").agg(F.min("node").alias("a"), F.max("node").alias("b"), F.count("*").alias("rows"))
@@ -145,7 +153,7 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
         ends = np.cumsum([len(t) for t in tokens])
         return pd.Series([joined[end - len(t) : end][keep[end - len(t) : end]] for t, end in zip(tokens, ends, strict=True)])
 
-    rows = sketches.select("node", "n", "bits", F.explode(busy_only("tokens")).alias("token"))
+    rows = sketches.select("node", "n", bits, F.explode(busy_only("tokens")).alias("token"))
     rows = rows.join(busy.withColumnRenamed("hash", "token"), "token", "left_semi").dropDuplicates(["token", "node"])
     crowds = settled(rows.select("token", "node", "n", "bits"), "crowds")
 
@@ -164,13 +172,14 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
     def may_be_wanted(hashes: pd.Series) -> pd.Series:
         return pd.Series(bitmap.contains(near.value, hashes.to_numpy()))
 
-    @F.pandas_udf("node long, tokens array<long>")
-    def second_order(texts: pd.Series, nodes: pd.Series) -> pd.DataFrame:
-        sets = shingle_sets(list(texts), size)
-        return pd.DataFrame({"node": nodes, "tokens": [prefix(x, common.value, 2, percent).view(np.int64) for x in sets]})
+    @F.pandas_udf("own long, tokens array<long>")
+    def second_order(texts: pd.Series) -> pd.DataFrame:
+        rows = [(node_of(x), prefix(x, common.value, 2, percent).view(np.int64)) for x in shingle_sets(list(texts), size)]
+        return pd.DataFrame(rows, columns=["own", "tokens"])
 
     texts = docs.where(may_be_wanted(F.xxhash64("doc_id"))).join(wanted, "doc_id")
-    texts = settled(texts.select("text", second_order(utf8("text"), "node").alias("s")).select("text", "s.node", "s.tokens"), "near-texts")
+    texts = texts.select("text", "node", second_order(utf8("text")).alias("s")).where("node = s.own")
+    texts = settled(texts.select("text", "node", "s.tokens").dropDuplicates(["node"]), "near-texts")
 
     @F.pandas_udf("boolean")
     def linked(a: pd.Series, b: pd.Series, a_text: pd.Series, b_text: pd.Series) -> pd.Series:
@@ -203,8 +212,9 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
         return (pairs or 0) / 2, n or 0
 
     def with_leaders(rows: DataFrame, turn: int) -> DataFrame:
-        """Each node with one node of each of its tokens, another in each turn."""
-        leaders = rows.groupBy("token").agg(F.min(F.struct(F.xxhash64("node", F.lit(turn)), "node", "n", "bits", "root")).alias("leader"))
+        """Each node with two nodes of each of its tokens, others in each turn."""
+        first = [F.min(F.struct(F.xxhash64("node", F.lit(2 * turn + i)), "node", "n", "bits", "root")) for i in (0, 1)]
+        leaders = rows.groupBy("token").agg(F.array(*first).alias("leaders")).select("token", F.explode("leaders").alias("leader"))
         leader = leaders.select("token", "leader.*").select("token", *side("b"), F.col("root").alias("b_root"))
         pairs = rows.select("token", *side("a"), F.col("root").alias("a_root")).join(leader, "token")
         return pairs.where("a_root != b_root").where(_may_link(percent)).select("a", "b").distinct()
@@ -213,16 +223,18 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
         pairs = rows.select("token", *side("a"), F.col("root").alias("a_root")).join(rows.select("token", *side("b"), F.col("root").alias("b_root")), "token")
         return pairs.where("a_root < b_root").where(_may_link(percent)).select("a", "b").distinct()
 
-    links = settled(verified(couples), "links-so-far")
-    roots = components(links)
-    rest = apart(crowds, roots)
-    before, (left, size_left), turn = float("inf"), to_compare(rest), 0
-    while left > size_left and left < 0.8 * before:
-        links = settled(links.unionAll(verified(with_leaders(rest, turn))), "links-so-far")
-        roots = components(links)
-        rest = apart(rest, roots)
-        before, (left, size_left), turn = left, to_compare(rest), turn + 1
-    roots = components(links.unionAll(verified(all_pairs(rest))))
+    pairs = couples.unionAll(with_leaders(crowds.withColumn("root", F.col("node")), 0))
+    links, rest, before, turn = None, crowds, float("inf"), 0
+    while True:
+        found = settled(verified(pairs), "found")
+        links = settled(shortened(found if links is None else links.unionAll(found)), "links")
+        rest = apart(rest, links.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("root")))
+        left, rows_left = to_compare(rest)
+        if left <= FEW_PARTNERS * rows_left or left > 0.8 * before:
+            break
+        before, turn = left, turn + 1
+        pairs = with_leaders(rest, turn)
+    roots = components(links.unionAll(settled(verified(all_pairs(rest)), "found")))
     grouped = sketches.select("doc_id", "n", "node").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     smallest = grouped.where("n > 0").groupBy("root").agg(F.min("doc_id").alias("smallest"))
     return grouped.join(smallest, "root", "left").select(
