@@ -402,7 +402,7 @@ def rejected_messages(spark: SparkSession, base: str, project: str = DEFAULT_PRO
         *ENVELOPE, "destination", "reject_reason")
     sink = PartitionedLog(spark, f"{new_run_dir(spark, 'rejects')}/rejects")
     sink.write(rejects, "batch")
-    return sink.read().drop("_write")
+    return sink.read(rejects.schema)
 
 
 def missing_destinations(spark: SparkSession, base: str, project: str = DEFAULT_PROJECT) -> DataFrame:

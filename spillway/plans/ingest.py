@@ -41,6 +41,10 @@ STAGE_COLUMNS = ENVELOPE_COLUMNS + [
     "reject_reason", "outcome", "wire_bytes", "row_json",
 ]
 
+REJECTS = T.StructType([*ENVELOPE.fields]).add("destination", "string").add("reject_reason", "string")
+DUPLICATE_COUNTS = T.StructType().add("dataset", "string").add("table_name", "string").add("messages", "long").add("wire_bytes", "long")
+BYTE_TOTALS = T.StructType().add("counter_name", "string").add("messages", "long").add("bytes", "long")
+
 
 @dataclass
 class LoadPaths:
@@ -105,7 +109,7 @@ class Loader:
         # other tables' row groups through Parquet statistics.
         self.stage_log.write(staged_df.sortWithinPartitions("outcome", "table_id"), write_id,
                              partition_by=["outcome"])
-        staged = self.spark.read.schema(staged_df.schema).parquet(f"{self.paths.stage}/_write={write_id}")
+        staged = self.stage_log.read(staged_df.schema, write_id)
 
         # Only table ids reach the driver; the list is bounded by the catalog.
         table_ids = [r["table_id"] for r in
@@ -147,20 +151,9 @@ class Loader:
         """Messages and wire bytes per dataset, table_name and outcome, all loads."""
         written = self.staged().groupBy("dataset", "table_name", "outcome").agg(
             F.count(F.lit(1)).alias("messages"), F.sum("wire_bytes").alias("wire_bytes"))
-        parts = [written]
-        try:
-            dups = self.dup_log.read().groupBy("dataset", "table_name").agg(
-                F.sum("messages").alias("messages"), F.sum("wire_bytes").alias("wire_bytes"))
-            parts.append(dups.select("dataset", "table_name", F.lit("duplicate").alias("outcome"),
-                                     "messages", "wire_bytes"))
-        except Exception as err:
-            if "PATH_NOT_FOUND" not in str(err) and "Path does not exist" not in str(err):
-                raise
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
+        dups = self.dup_log.read(DUPLICATE_COUNTS).withColumn("outcome", F.lit("duplicate"))
         return (
-            out.groupBy("dataset", "table_name", "outcome")
+            written.unionByName(dups).groupBy("dataset", "table_name", "outcome")
             .agg(F.sum("messages").cast("bigint").alias("messages"),
                  F.sum("wire_bytes").cast("bigint").alias("wire_bytes"))
             .where(F.col("messages") > 0)
@@ -168,10 +161,10 @@ class Loader:
         )
 
     def rejects(self) -> DataFrame:
-        return self.rejects_log.read().drop("_write")
+        return self.rejects_log.read(REJECTS)
 
     def byte_totals(self) -> DataFrame:
-        return self.bytes_log.read().groupBy("counter_name").agg(
+        return self.bytes_log.read(BYTE_TOTALS).groupBy("counter_name").agg(
             F.sum("messages").cast("bigint").alias("messages"), F.sum("bytes").cast("bigint").alias("bytes"))
 
 

@@ -35,10 +35,9 @@ def append_rows(spark: SparkSession, base: str, project: str = DEFAULT_PROJECT,
     earlier_kept = jobs._dedup(messages).drop("id_kind", "dedup_id", "copies")
     classified = classify(earlier_kept, catalog, project).where(
         (F.col("outcome") == "written") & (F.to_date("publish_time") == F.lit(stand_in_day).cast("date")))
-    earlier.stage_log.write(
-        classified.select("table_id", "outcome", F.col("facts.row_json").alias("row_json")), "standin")
-    staged = spark.read.schema("table_id bigint, row_json string, outcome string").parquet(
-        f"{earlier.paths.stage}/_write=standin")
+    standin = classified.select("table_id", "outcome", F.col("facts.row_json").alias("row_json"))
+    earlier.stage_log.write(standin, "standin")
+    staged = earlier.stage_log.read(standin.schema)
     for tid in catalog.tables:
         loader.store.append(tid, typed_rows(staged, catalog, tid), "standin")
 

@@ -1,11 +1,12 @@
 """Destination tables as Parquet folders, written replay-safely.
 
 A table lives at ``<root>/table_id=<id>``; producer-supplied names never become
-paths. Every write goes to its own partition folder named by a write id
-(``_write=<id>``, for instance ``s<stream>-b<batch>``). A write whose folder
-already holds a committed result (``_SUCCESS``) is skipped, so replaying a
-micro-batch after a crash adds nothing and nothing is ever overwritten or
-deleted. Writes append; earlier partitions are never touched.
+paths. Every write has a write id (for instance ``s<stream>-b<batch>``), and each
+attempt at it a folder of its own, ``_write=<id>/_attempt=<random>``. An attempt
+counts from the moment its marker ``_committed`` exists: readers take marked
+folders only, and a write that has one is skipped. So a replay after a crash adds
+nothing, what a crash left half-written is never read, and nothing is overwritten
+or deleted, whatever success markers the cluster's own committer writes.
 
 A table exists when its schema file ``_schema.json`` does. Tables are created
 only by ``create_table`` (an explicit setup step); loads refuse tables that do
@@ -15,15 +16,46 @@ not exist.
 from __future__ import annotations
 
 import json
+import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from spillway.session import path_exists, read_text_file, write_text_file
+from spillway.session import matching_paths, path_exists, read_text_file, write_text_file
 
-WRITE_COLUMN = "_write"
+COMMITTED = "_committed"
+
+
+class PartitionedLog:
+    """An append-only Parquet dataset (table rows, rejects, byte totals, staged rows), written once per write id."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    def committed(self, write_id: str = "*") -> list[str]:
+        """The folders of finished writes."""
+        markers = matching_paths(self.spark, f"{self.root}/_write={write_id}/_attempt=*/{COMMITTED}")
+        return [m.removesuffix(f"/{COMMITTED}") for m in markers]
+
+    def write(self, df: DataFrame, write_id: str, partition_by: list[str] | None = None) -> bool:
+        """Write the rows; returns False when that write was already committed."""
+        if self.committed(write_id):
+            return False
+        attempt = f"{self.root}/_write={write_id}/_attempt={uuid.uuid4().hex}"
+        writer = df.write.partitionBy(*partition_by) if partition_by else df.write
+        writer.parquet(attempt)
+        write_text_file(self.spark, f"{attempt}/{COMMITTED}", "")
+        return True
+
+    def read(self, schema: T.StructType, write_id: str = "*") -> DataFrame:
+        """The rows of every finished write, or of one; none when there is none."""
+        folders = self.committed(write_id)
+        if not folders:
+            return self.spark.createDataFrame([], schema)
+        rows = self.spark.read.schema(schema).option("basePath", self.root).parquet(*folders)
+        return rows.select(*schema.names)
 
 
 class TableStore:
@@ -60,54 +92,9 @@ class TableStore:
         schema = schema or self.schema(table_id)
         if [f.name for f in rows.schema.fields] != [f.name for f in schema.fields]:
             raise ValueError(f"rows do not match the columns of table {table_id}")
-        target = f"{self.path(table_id)}/{WRITE_COLUMN}={write_id}"
-        if path_exists(self.spark, f"{target}/_SUCCESS"):
-            return False
-        rows.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]).write.mode("append").parquet(target)
-        return True
+        typed = rows.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+        return PartitionedLog(self.spark, self.path(table_id)).write(typed, write_id)
 
     def read(self, table_id: int) -> DataFrame:
         """The table's rows in column order, from every committed write."""
-        schema = self.schema(table_id)
-        data_schema = T.StructType(schema.fields + [T.StructField(WRITE_COLUMN, T.StringType())])
-        try:
-            df = (
-                self.spark.read.schema(data_schema)
-                .option("basePath", self.path(table_id))
-                .parquet(f"{self.path(table_id)}/{WRITE_COLUMN}=*")
-            )
-        except Exception as err:  # no write yet: the glob matches nothing
-            if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
-                return self.spark.createDataFrame([], schema)
-            raise
-        return df.select(*[f.name for f in schema.fields])
-
-
-class PartitionedLog:
-    """An append-only Parquet dataset (rejects, byte totals, staged rows),
-    one committed folder per write id, skipped on replay."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-
-    def write(self, df: DataFrame, write_id: str, partition_by: list[str] | None = None) -> bool:
-        target = f"{self.root}/{WRITE_COLUMN}={write_id}"
-        if path_exists(self.spark, f"{target}/_SUCCESS"):
-            return False
-        writer = df.write.mode("append")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(target)
-        return True
-
-    def read(self, schema: T.StructType | None = None) -> DataFrame:
-        reader = self.spark.read.option("basePath", self.root)
-        if schema is not None:
-            reader = reader.schema(T.StructType(schema.fields + [T.StructField(WRITE_COLUMN, T.StringType())]))
-        try:
-            return reader.parquet(f"{self.root}/{WRITE_COLUMN}=*")
-        except AnalysisException as err:  # no write yet: the glob matches nothing
-            if schema is None or err.getCondition() != "PATH_NOT_FOUND":
-                raise
-            return self.spark.createDataFrame([], schema)
+        return PartitionedLog(self.spark, self.path(table_id)).read(self.schema(table_id))

@@ -9,6 +9,7 @@ from spillway.operators.catalog import Catalog
 from spillway.plans import batch_jobs
 from spillway.plans.ingest import LoadPaths, Loader, create_catalog_tables, load_batch
 from spillway.session import new_run_dir
+from spillway.sinks import tables as tables_module
 from spillway.sources import log
 
 from envelopes import catalog_frames, envelopes, message
@@ -69,6 +70,38 @@ def test_unknown_destinations_get_no_table(spark):
     assert [r["reject_reason"] for r in loader.rejects().collect()] == ["unknown_table"]
 
 
+def test_interrupted_load_counts_every_row_once_when_repeated(spark, monkeypatch):
+    """The first load stops between two tables, with one of them half-written."""
+    tables, columns = catalog_frames(spark)
+    catalog = Catalog(spark, tables, columns)
+    loader = Loader(spark, catalog, LoadPaths(new_run_dir(spark, "test-interrupted")), project="p")
+    create_catalog_tables(catalog, loader.store)
+    rows = envelopes(spark, [
+        message("a", {"dataset": "web", "table": "views"}, '{"view_id":1}'),
+        message("b", {"dataset": "shop", "table": "orders"}, '{"order_id":2}'),
+        message("c", {"dataset": "web", "table": "missing"}, '{"view_id":3}'),
+        message("a", {"dataset": "web", "table": "views"}, '{"view_id":1}', received_after=9),
+    ])
+    with monkeypatch.context() as broken:
+        marker = tables_module.write_text_file
+
+        def stop_at_orders(spark, path, text):
+            if "table_id=2" in path:
+                raise OSError("made up: the job stops before the write counts")
+            marker(spark, path, text)
+
+        broken.setattr(tables_module, "write_text_file", stop_at_orders)
+        with pytest.raises(OSError, match="made up"):
+            load_batch(loader, rows, "night")
+    assert loader.store.read(2).count() == 0
+    for _ in range(2):
+        counts = {(r["table_name"], r["outcome"]): r["messages"] for r in load_batch(loader, rows, "night").collect()}
+        assert counts == {("views", "written"): 1, ("orders", "written"): 1, ("missing", "unknown_table"): 1, ("views", "duplicate"): 1}
+        assert [loader.store.read(t).count() for t in (1, 2)] == [1, 1]
+        assert loader.rejects().count() == 1
+        assert {r["counter_name"]: r["messages"] for r in loader.byte_totals().collect()} == {"web.views": 1, "shop.orders": 1, "web.missing": 1}
+
+
 def test_earlier_rows_stay(spark, sf):
     from spillway.plans.loads import append_rows
 
