@@ -2,15 +2,21 @@
 
 A string of `length` bytes is keyed by the smallest hash of the shorter strings in
 it, so equal strings have equal keys wherever they stand. Passages whose key occurs
-once cannot repeat and stay where they are. The others are gathered by key, and each
-batch of them gets a suffix array with its common-prefix lengths. A stack scan over
-these finds the maximal repeats: intervals of suffixes with a long common prefix whose
-preceding bytes are not all the same. All occurrences of each are reported.
+once cannot repeat and stay where they are. The others are gathered by key, equal ones
+folded into one, and each batch of them gets a suffix array with its common-prefix
+lengths. A stack scan over these finds the maximal repeats: intervals of suffixes with a
+long common prefix whose preceding bytes are not all the same. All occurrences of each
+are reported.
+
+A string that a large part of a corpus shares, in ever new surroundings, gives its key
+more passages than one task can hold. The strings of such passages are counted one by one
+instead, by hash, which spreads them over all tasks.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pandas as pd
@@ -19,10 +25,13 @@ from pyspark.sql import functions as F
 
 from spillway.llm import bitmap
 from spillway.llm.batches import mix
-from spillway.llm.tables import utf8
+from spillway.llm.tables import settled, utf8
 
 BASE = 0x9E3779B97F4A7C15
+#: Bytes of passages compared at once; keys with more are counted string by string.
 BATCH = 1_000_000
+#: Strings hashed into one frame.
+STRINGS = 100_000
 _BYTES = mix(np.arange(256, dtype=np.uint64) + np.uint64(1))
 _tables: dict[str, np.ndarray] = {}
 
@@ -170,24 +179,66 @@ def drop_repeated_strings(docs: DataFrame, length: int = 400, gram: int = 160) -
             out.append([{"key": int(found[i].view(np.int64)), "start": int(first[i]), "passage": text[first[i] : last[i] + length]} for i in hits])
         return pd.Series(out)
 
+    @F.pandas_udf("boolean")
+    def is_crowded(keys: pd.Series) -> pd.Series:
+        return pd.Series(bitmap.contains(crowded.value, keys.to_numpy()))
+
     def compare(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held, size, last = [], 0, None
 
         def found() -> pd.DataFrame:
-            spans = repeated_spans([x[2] for x in held], length)
-            rows = [(row, start + a, start + b) for (row, start, _), own in zip(held, spans, strict=True) for a, b in own]
-            return pd.DataFrame(rows, columns=["row", "first", "last"])
+            # where every passage of a key has a copy, all are repeats from end to end
+            mixed = {key for key, _, _, n, _ in held if n == 1}
+            spans = [(*x[:3], 0, len(x[4])) for x in held if x[0] not in mixed]
+            others = [x for x in held if x[0] in mixed]
+            if others:
+                texts, copied = [x[4] for x in others], [x[3] > 1 for x in others]
+                for x, whole, own in zip(others, copied, repeated_spans(texts, length), strict=True):
+                    spans += [(*x[:3], a, b) for a, b in ([(0, len(x[4]))] if whole else own)]
+            return pd.DataFrame(spans, columns=["key", "mark", "shares", "first", "last"])
 
         for frame in frames:
-            for key, row, start, passage in zip(frame["key"], frame["row"], frame["start"], frame["passage"], strict=True):
+            for key, mark, shares, n, passage in zip(*(frame[c] for c in ("key", "mark", "shares", "n", "passage")), strict=True):
                 if size > BATCH and key != last:
                     yield found()
                     held, size = [], 0
-                held.append((row, start, passage))
+                held.append((key, mark, shares, n, passage))
                 size, last = size + len(passage), key
         if held:
             yield found()
 
+    def strings(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held, size = [], 0
+
+        def hashed() -> pd.DataFrame:
+            sizes = [len(x[3]) for x in held]
+            columns = {c: np.repeat(np.array([x[i] for x in held], np.int64), sizes) for i, c in enumerate(("key", "mark", "n"))}
+            digests = b"".join(blake2b(x[4][i : i + length], digest_size=8).digest() for x in held for i in x[3])
+            return pd.DataFrame(columns | {"at": np.concatenate([np.array(x[3], np.int32) for x in held]), "string": np.frombuffer(digests, np.int64)})
+
+        for frame in frames:
+            for key, mark, n, passage in zip(*(frame[c] for c in ("key", "mark", "n", "passage")), strict=True):
+                ends = len(passage) - length + 1
+                for at in range(0, ends, STRINGS):
+                    held.append((key, mark, n, range(at, min(at + STRINGS, ends)), passage))
+                    size += len(held[-1][3])
+                    if size >= STRINGS:
+                        yield hashed()
+                        held, size = [], 0
+        if held:
+            yield hashed()
+
+    @F.pandas_udf("array<struct<first:int,last:int>>")
+    def around(sizes: pd.Series, alone: pd.Series) -> pd.Series:
+        out = []
+        for size, own in zip(sizes, alone, strict=True):
+            repeats = np.ones(size - length + 1, bool)
+            if own is not None:
+                repeats[own] = False
+            edges = np.flatnonzero(np.diff(np.concatenate(([False], repeats, [False])).astype(np.int8))).tolist()
+            out.append([{"first": a, "last": b - 1 + length} for a, b in zip(edges[::2], edges[1::2], strict=True)])
+        return pd.Series(out)
+
     @F.pandas_udf("n_bytes long, n_removed long, n_spans long, kept binary")
     def without(texts: pd.Series, spans: pd.Series) -> pd.DataFrame:
         rows = []
@@ -202,8 +253,26 @@ def drop_repeated_strings(docs: DataFrame, length: int = 400, gram: int = 160) -
             rows.append((len(text), len(text) - len(kept), runs, kept))
         return pd.DataFrame(rows, columns=["n_bytes", "n_removed", "n_spans", "kept"])
 
-    rows = docs.select("row", F.explode(suspects(utf8("text"))).alias("s")).select("row", "s.*")
-    rows = rows.repartition("key").sortWithinPartitions("key").mapInPandas(compare, "row long, first int, last int")
-    spans = rows.groupBy("row").agg(F.collect_list(F.struct("first", "last")).alias("spans"))
+    rows = docs.select("row", F.explode(suspects(utf8("text"))).alias("s")).select("row", "s.*", F.xxhash64("s.passage").alias("mark"))
+    rows = settled(rows, "passages")
+    sizes = rows.groupBy(F.col("key").alias("hash")).agg(F.sum(F.octet_length("passage")).alias("size"))
+    crowded = spark.sparkContext.broadcast(bitmap.build(sizes.where(F.col("size") > BATCH)))
+
+    # `shares` has a bit for each of 64 shares of the rows that hold the passage, so its spans find their way back to many tasks
+    share = F.pmod("row", F.lit(64)).cast("int")
+    distinct = rows.groupBy("key", "mark", "passage").agg(F.count("*").alias("n"), F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), share)).alias("shares"))
+    few, many = distinct.where(~is_crowded("key")), distinct.where(is_crowded("key"))
+
+    compared = few.repartition("key").sortWithinPartitions("key").mapInPandas(compare, "key long, mark long, shares long, first int, last int")
+    counted = many.select("key", "mark", "n", "passage").mapInPandas(strings, "key long, mark long, n long, at int, string long")
+    once = counted.groupBy("key", "string").agg(F.sum("n").alias("n"), F.min("mark").alias("mark"), F.min("at").alias("at")).where("n = 1")
+    alone = once.groupBy("key", "mark").agg(F.collect_list("at").alias("alone"))
+    many = many.select("key", "mark", "shares", F.octet_length("passage").alias("size")).join(alone, ["key", "mark"], "left")
+    many = many.select("key", "mark", "shares", F.explode(around("size", "alone")).alias("s")).select("key", "mark", "shares", "s.*")
+
+    found = compared.unionByName(many).withColumn("share", F.explode(F.expr("filter(sequence(0, 63), i -> (shiftright(shares, i) & 1L) = 1L)")))
+    spans = rows.select("row", "start", "key", "mark", share.alias("share")).join(found, ["key", "mark", "share"])
+    spans = spans.select("row", F.struct((F.col("start") + F.col("first")).alias("first"), (F.col("start") + F.col("last")).alias("last")).alias("span"))
+    spans = spans.groupBy("row").agg(F.collect_set("span").alias("spans"))
     cleaned = docs.join(spans, "row", "left").select("doc_id", without(utf8("text"), "spans").alias("s"))
     return cleaned.select("doc_id", "s.*")

@@ -104,6 +104,30 @@ def test_repeated_spans_cover_what_brute_force_covers(seed):
         assert {j for a, b in spans for j in range(a, b)} == expected
 
 
+def test_a_passage_in_ever_new_surroundings_is_never_compared_in_one_piece(spark, monkeypatch):
+    rng = random.Random(3)
+    made_up = lambda n: "".join(rng.choices("abcdefgh", k=n))
+    licence, length, compare = made_up(70), 40, substrings.repeated_spans
+
+    def bounded(texts, length):
+        if sum(map(len, texts)) > 8000:
+            raise MemoryError("too many passages in one comparison")
+        return compare(texts, length)
+
+    monkeypatch.setattr(substrings, "BATCH", 3000)
+    monkeypatch.setattr(substrings, "repeated_spans", bounded)
+    texts = [made_up(rng.randint(0, 60)) + licence + made_up(rng.randint(0, 60)) for _ in range(300)]
+    texts += [made_up(50) + t for t in texts[:20]] + [texts[0], "-" * 5000, made_up(90), "", None]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    got = {r.doc_id: bytes(r.kept).decode() for r in substrings.drop_repeated_strings(rows, length, 16).collect()}
+    counts = Counter(t[i : i + length] for t in texts if t for i in range(len(t) - length + 1))
+    assert len(got) == len(texts)
+    for i, text in enumerate(texts):
+        text = text or ""
+        gone = {j for a in range(len(text) - length + 1) if counts[text[a : a + length]] > 1 for j in range(a, a + length)}
+        assert got[i] == "".join(c for j, c in enumerate(text) if j not in gone)
+
+
 def test_mix_reads_every_document_and_keeps_to_the_repeat_limit(docs):
     rows = mixing.mixed(docs, max_repeats=2.0, block_tokens=50).collect()
     counts = Counter(r.doc_id for r in rows)
