@@ -439,6 +439,17 @@ def conform_to_table(spark: SparkSession, base: str, project: str = DEFAULT_PROJ
 
 
 def route_to_tables(spark: SparkSession, base: str, project: str = DEFAULT_PROJECT) -> DataFrame:
+    """Append every accepted row to its table; returns the appended rows as JSON.
+
+    Tables hold no message ids, so the rows come from the staged batch that the
+    tables were written from, typed in the same way.
+    """
     catalog = _catalog(spark, base)
-    rows = classify(_kept(spark, base), catalog, project).where(F.col("outcome") == "written")
-    return rows.select("table_id", "message_id", catalog.typed_json(F.col("table_id"), F.col("facts.row_json")).alias("typed_json"))
+    loader = Loader(spark, catalog, _run(spark, "route"), project)
+    create_catalog_tables(catalog, loader.store)
+    accepted = classify(_kept(spark, base), catalog, project).where(F.col("outcome") == "written").select(
+        "table_id", "message_id", "outcome", F.col("facts.row_json").alias("row_json"))
+    loader.stage_log.write(accepted.sortWithinPartitions("table_id"), "route")
+    staged = loader.stage_log.read(accepted.schema, "route")
+    loader.write_tables(staged, "route")
+    return staged.select("table_id", "message_id", catalog.typed_json(F.col("table_id"), F.col("row_json")).alias("typed_json"))

@@ -111,17 +111,7 @@ class Loader:
                              partition_by=["outcome"])
         staged = self.stage_log.read(staged_df.schema, write_id)
 
-        # Only table ids reach the driver; the list is bounded by the catalog.
-        table_ids = [r["table_id"] for r in
-                     staged.where(F.col("outcome") == "written").select("table_id").distinct().collect()]
-
-        def append(tid):
-            return self.store.append(tid, typed_rows(staged, self.catalog, tid), write_id,
-                                     self.catalog.tables[tid].struct)
-
-        # One write job per table, submitted together so small tables share the cluster.
-        with ThreadPoolExecutor(max_workers=max(1, min(len(table_ids), TABLE_WRITERS))) as pool:
-            list(pool.map(append, sorted(table_ids)))
+        self.write_tables(staged, write_id)
 
         rejects = staged.where(F.col("outcome") != "written").select(
             *ENVELOPE_COLUMNS, "destination", "reject_reason")
@@ -139,6 +129,20 @@ class Loader:
                 F.count(F.lit(1)).alias("messages"), F.sum("wire_bytes").alias("wire_bytes"))
             self.dup_log.write(dup_counts, write_id)
 
+    def write_tables(self, staged: DataFrame, write_id: str) -> None:
+        """Append each table's written rows to it, one typed write per table present."""
+        # Only table ids reach the driver; the list is bounded by the catalog.
+        table_ids = [r["table_id"] for r in
+                     staged.where(F.col("outcome") == "written").select("table_id").distinct().collect()]
+
+        def append(tid):
+            return self.store.append(tid, typed_rows(staged, self.catalog, tid), write_id,
+                                     self.catalog.tables[tid].struct)
+
+        # One write job per table, submitted together so small tables share the cluster.
+        with ThreadPoolExecutor(max_workers=max(1, min(len(table_ids), TABLE_WRITERS))) as pool:
+            list(pool.map(append, sorted(table_ids)))
+
     # Results -------------------------------------------------------------
 
     def staged(self) -> DataFrame:

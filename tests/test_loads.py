@@ -1,5 +1,6 @@
 """Loads: every input row accounted for, rows written once, tables never created."""
 
+import json
 import os
 
 import pytest
@@ -107,3 +108,20 @@ def test_earlier_rows_stay(spark, sf):
 
     for r in append_rows(spark, sf).collect():
         assert r["rows_after"] == r["rows_before"] + r["rows_added"]
+
+
+def test_routed_rows_reach_exactly_their_tables(spark, sf, monkeypatch):
+    paths = LoadPaths(new_run_dir(spark, "test-route"))
+    monkeypatch.setattr(batch_jobs, "_run", lambda *_: paths)
+    want = {}
+    for row in batch_jobs.route_to_tables(spark, sf).collect():
+        want.setdefault(row["table_id"], []).append(json.loads(row["typed_json"]))
+    catalog = Catalog(spark, log.read_dest_tables(spark, sf), log.read_dest_columns(spark, sf))
+    store = tables_module.TableStore(spark, paths.tables)
+    options = {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'"}
+    assert want
+    for tid, table in catalog.tables.items():
+        held = store.read(tid)
+        assert held.columns == [name for name, _ in table.columns]
+        got = [json.loads(r[0]) for r in held.select(F.to_json(F.struct("*"), options)).collect()]
+        assert sorted(map(repr, got)) == sorted(map(repr, want.get(tid, [])))
