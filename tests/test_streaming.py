@@ -49,6 +49,14 @@ def test_id_kept_again_after_horizon(spark):
     assert run_dedup(spark, parts, horizon=10) == ["a", "c"]
 
 
+def test_copies_in_late_files_are_dropped(spark):
+    u = {"dataset": "d", "table": "t", "uniqueId": "u1"}
+    parts = [[message("new", u, "{}", 32400)],
+             [message("old", u, "{}", 0), message("old-copy", u, "{}", 300)],
+             [message("older-copy", u, "{}", -200), message("next", u, "{}", 1000), message("new-copy", u, "{}", 32500)]]
+    assert run_dedup(spark, parts, horizon=600) == ["new", "next", "old"]
+
+
 def test_window_boundaries(spark):
     from spillway.plans.batch_jobs import window_cols
 
