@@ -58,39 +58,42 @@ def nearest(
 
     Takes (vec_id, embedding) twice and returns query_id, rank (from 1), vec_id
     and score, ties to the smaller vec_id. Vectors that are null, all zero or
-    hold null or non-finite parts take no part; neither do those of another
-    length than most. A query that finds fewer than `k` gets all. Each block
-    verifies at least `share` of its vectors, which sets the recall. Rows that
-    repeat a vec_id are vectors of their own.
+    hold null or non-finite parts take no part. Each query is answered from the
+    vectors with as many parts as it has; one that finds fewer than `k` gets all.
+    Each block verifies at least `share` of its vectors, which sets the recall.
+    Rows that repeat a vec_id are vectors of their own.
     """
 
     def usable(rows: DataFrame) -> DataFrame:
         x = F.col("embedding").cast("array<double>")
         fine = F.forall(x, lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf"))) & F.exists(x, lambda v: v != 0)
-        return rows.select("vec_id", x.alias("x")).where(F.col("x").isNotNull() & fine)
+        # the alias makes a column of its own, where both tables come from one source
+        return rows.select(F.col("vec_id").alias("vec_id"), x.alias("x"), F.size(x).alias("parts")).where(F.col("x").isNotNull() & fine)
 
     vectors, queries = usable(vectors), usable(queries)
     length = F.sqrt(F.aggregate("x", F.lit(0.0), lambda a, v: a + v * v))
-    shape = vectors.groupBy(F.size("x").alias("d")).agg(F.count("*").alias("n"), F.max(length).alias("longest")).orderBy(F.desc("n"), "d").first()
     schema = "query_id long, vec_id long, score double"
-    if shape is None:
-        return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-    n_blocks, n_queries = -(-shape.n // BLOCK), max(1, -(-queries.count() // BLOCK))
 
-    def every(n: int) -> Column:
-        return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n - 1).cast("long")))
+    def blocks() -> Column:
+        return F.ceil(F.count("*") / BLOCK)
 
-    def one_of(n: int) -> Column:
-        return F.pmod(F.xxhash64("vec_id"), F.lit(n).cast("long"))
+    # one row for each number of parts that both tables have
+    shapes = vectors.groupBy("parts").agg(blocks().alias("n_blocks"), F.max(length).alias("longest"))
+    shapes = F.broadcast(shapes.join(queries.groupBy("parts").agg(blocks().alias("n_groups")), "parts"))
 
-    same = F.size("x") == shape.d
-    vectors = vectors.where(same).select("vec_id", "x", one_of(n_blocks).alias("block"), every(n_queries).alias("part"))
-    queries = queries.where(same).select("vec_id", "x", every(n_blocks).alias("block"), one_of(n_queries).alias("part"))
+    def every(n: str) -> Column:
+        return F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
+
+    def one_of(n: str) -> Column:
+        return F.pmod(F.xxhash64("vec_id"), F.col(n))
+
+    vectors = vectors.join(shapes, "parts").select("vec_id", "x", "parts", "longest", one_of("n_blocks").alias("block"), every("n_groups").alias("group"))
+    queries = queries.join(shapes, "parts").select("vec_id", "x", "parts", every("n_blocks").alias("block"), one_of("n_groups").alias("group"))
 
     def search(block: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
         if not len(block) or not len(asked):
             return pd.DataFrame({"query_id": [], "vec_id": [], "score": []}).astype({"query_id": int, "vec_id": int})
-        ids, index = block["vec_id"].to_numpy(), Index(np.stack(block["x"]), shape.longest, lines, seed)
+        ids, index = block["vec_id"].to_numpy(), Index(np.stack(block["x"]), block["longest"].iloc[0], lines, seed)
         enough = max(10 * k, int(share * len(ids)))
         out = []
         for number, query in zip(asked["vec_id"], asked["x"], strict=True):
@@ -101,6 +104,7 @@ def nearest(
             out.append(pd.DataFrame({"query_id": number, "vec_id": ids[found][best], "score": scores[best]}))
         return pd.concat(out)
 
-    found = vectors.groupBy("block", "part").cogroup(queries.groupBy("block", "part")).applyInPandas(search, schema)
+    by = ("parts", "block", "group")
+    found = vectors.groupBy(*by).cogroup(queries.groupBy(*by)).applyInPandas(search, schema)
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

@@ -173,6 +173,17 @@ def test_neighbours_of_few_vectors_are_exact(spark):
     assert got == expected
 
 
+def test_each_query_is_answered_from_vectors_of_its_own_length(spark):
+    x = np.random.default_rng(4).standard_normal((50, 8)).round(3)
+    known = {i: v[: 5 if i % 5 == 0 else 8] for i, v in enumerate(x)}
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in known.items()], "vec_id long, embedding array<double>")
+    got = defaultdict(list)
+    for r in neighbours.nearest(vectors, vectors.where("vec_id < 10"), k=4).orderBy("query_id", "rank").collect():
+        got[r.query_id].append(r.vec_id)
+    alike = {q: [i for i in known if i != q and len(known[i]) == len(known[q])] for q in range(10)}
+    assert got == {q: sorted(own, key=lambda i: (-(known[i] * known[q]).sum(), i))[:4] for q, own in alike.items()}
+
+
 def test_toxic_words_are_learned_by_compression():
     """The insults are made up for this test."""
     rng = random.Random(2)
