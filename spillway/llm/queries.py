@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spillway.llm import decontaminate, language, line_dedup, mixing, neighbours, quality, similarity, substrings, toxicity, warc
+from spillway.llm import decontaminate, language, line_dedup, mixing, neighbours, quality, quality_rules, similarity, substrings, toxicity, warc
 from spillway.llm.tables import is_held_out, table
 
 
@@ -80,3 +80,8 @@ def drop_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Documents without the passages of 400 bytes or more that occur more than once."""
     kept = substrings.drop_repeated_strings(table(spark, folder, "documents"))
     return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def apply_quality_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts of every document, and whether it reads like ordinary text of its language."""
+    return quality_rules.document_rules(table(spark, folder, "documents"))
