@@ -25,8 +25,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from spillway.operators.catalog import Catalog
-from spillway.operators.dedup import dedup_messages, with_dedup_id
-from spillway.operators.routing import DEFAULT_PROJECT, attr, counter_name_col
+from spillway.operators.dedup import dedup_messages
+from spillway.operators.routing import DEFAULT_PROJECT, attr
 from spillway.plans.loader import classify
 from spillway.sinks.tables import PartitionedLog, TableStore
 from spillway.sources.log import ENVELOPE, ENVELOPE_COLUMNS
@@ -100,8 +100,8 @@ class Loader:
         self.bytes_log = PartitionedLog(spark, paths.byte_totals)
         self.dup_log = PartitionedLog(spark, paths.duplicates)
 
-    def load(self, kept: DataFrame, write_id: str, duplicates: DataFrame | None = None) -> None:
-        """Load deduplicated envelopes; ``duplicates`` are the removed copies."""
+    def load(self, kept: DataFrame, write_id: str, received: DataFrame | None = None) -> None:
+        """Load deduplicated envelopes; ``received`` are all that came, removed copies included."""
         classified = classify(kept, self.catalog, self.project, self.max_bytes)
         staged_df = classified.select(*[F.col("facts.row_json").alias(c) if c == "row_json" else F.col(c)
                                         for c in STAGE_COLUMNS])
@@ -121,13 +121,8 @@ class Loader:
             F.count(F.lit(1)).alias("messages"), F.sum("wire_bytes").alias("bytes"))
         self.bytes_log.write(totals, write_id)
 
-        if duplicates is not None:
-            dup_counts = duplicates.select(
-                attr("dataset").alias("dataset"), attr("table").alias("table_name"),
-                F.octet_length("payload").cast("bigint").alias("wire_bytes"),
-            ).groupBy("dataset", "table_name").agg(
-                F.count(F.lit(1)).alias("messages"), F.sum("wire_bytes").alias("wire_bytes"))
-            self.dup_log.write(dup_counts, write_id)
+        if received is not None:
+            self.dup_log.write(duplicate_counts(received, staged), write_id)
 
     def write_tables(self, staged: DataFrame, write_id: str) -> None:
         """Append each table's written rows to it, one typed write per table present."""
@@ -164,6 +159,24 @@ class Loader:
             .select(*OUTCOME_COLUMNS)
         )
 
+    def stored_counts(self) -> DataFrame:
+        """The outcome counts beside the rows that the outputs themselves hold for them.
+
+        ``stored_rows`` counts a table's rows for "written" and the rejects for a reason;
+        removed copies are stored nowhere.
+        """
+        held = [(t.dataset, t.table_name, "written", self.store.read(tid).count())
+                for tid, t in self.catalog.tables.items() if t.project == self.project]
+        tables = self.spark.createDataFrame(held, "dataset string, table_name string, outcome string, stored_rows bigint")
+        refused = self.rejects().groupBy(
+            attr("dataset").alias("dataset"), attr("table").alias("table_name"), F.col("reject_reason").alias("outcome")
+        ).agg(F.count(F.lit(1)).alias("stored_rows"))
+        stored = tables.unionByName(refused).select(*[F.col(c).alias(f"_{c}") for c in OUTCOME_COLUMNS[:3]], "stored_rows")
+        counts = self.outcome_counts()
+        same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in OUTCOME_COLUMNS[:3]]
+        return counts.join(stored, same[0] & same[1] & same[2], "left").select(
+            *OUTCOME_COLUMNS, F.coalesce("stored_rows", F.lit(0)).cast("bigint").alias("stored_rows"))
+
     def rejects(self) -> DataFrame:
         return self.rejects_log.read(REJECTS)
 
@@ -172,38 +185,17 @@ class Loader:
             F.sum("messages").cast("bigint").alias("messages"), F.sum("bytes").cast("bigint").alias("bytes"))
 
 
-def batch_duplicates(messages: DataFrame) -> DataFrame:
-    """Duplicate counts per (dataset, table_name) in batch: all rows minus kept rows.
+def duplicate_counts(received: DataFrame, kept: DataFrame) -> DataFrame:
+    """Removed copies per (dataset, table_name): everything received minus the staged rows.
 
-    Computed from two partial aggregates, with no join of rows to their kept
-    copy, so a hot id adds no skew.
+    Two partial aggregates, with no join of rows to their kept copy, so a hot id adds no skew.
     """
-    def counts(df):
-        return df.select(
-            attr("dataset").alias("dataset"), attr("table").alias("table_name"),
-            F.octet_length("payload").cast("bigint").alias("wire_bytes"),
-        ).groupBy("dataset", "table_name").agg(
-            F.count(F.lit(1)).alias("messages"), F.sum("wire_bytes").alias("wire_bytes"))
-
-    everything = counts(messages)
-    narrow = messages.select("message_id", "received_at", "attributes",
-                             F.octet_length("payload").cast("bigint").alias("wire_bytes"))
-    kept = dedup_messages(narrow, ["attributes", "wire_bytes"]).select(
-        attr("dataset").alias("dataset"), attr("table").alias("table_name"), "wire_bytes"
-    ).groupBy("dataset", "table_name").agg(
-        F.count(F.lit(1)).alias("messages"), F.sum("wire_bytes").alias("wire_bytes")
-    ).select(
-        "dataset", "table_name", F.col("messages").alias("k_messages"), F.col("wire_bytes").alias("k_bytes"))
-    joined = everything.join(
-        kept,
-        everything["dataset"].eqNullSafe(kept["dataset"]) & everything["table_name"].eqNullSafe(kept["table_name"]),
-        "left",
-    )
-    return joined.select(
-        everything["dataset"], everything["table_name"],
-        (everything["messages"] - F.coalesce(F.col("k_messages"), F.lit(0))).alias("messages"),
-        (everything["wire_bytes"] - F.coalesce(F.col("k_bytes"), F.lit(0))).alias("wire_bytes"),
-    )
+    everything = received.select(
+        attr("dataset").alias("dataset"), attr("table").alias("table_name"), F.lit(1).alias("n"),
+        F.octet_length("payload").cast("bigint").alias("wire_bytes"))
+    less = kept.select("dataset", "table_name", F.lit(-1).alias("n"), (-F.col("wire_bytes")).alias("wire_bytes"))
+    return everything.unionByName(less).groupBy("dataset", "table_name").agg(
+        F.sum("n").alias("messages"), F.sum("wire_bytes").alias("wire_bytes")).where(F.col("messages") > 0)
 
 
 def load_batch(loader: Loader, messages: DataFrame, write_id: str | None = None) -> DataFrame:
@@ -214,7 +206,5 @@ def load_batch(loader: Loader, messages: DataFrame, write_id: str | None = None)
     """
     write_id = write_id or f"batch-{uuid.uuid4().hex[:12]}"
     kept = dedup_messages(messages).drop("id_kind", "dedup_id", "copies")
-    dups = batch_duplicates(messages)
-    loader.load(kept, write_id)
-    loader.dup_log.write(dups, write_id)
+    loader.load(kept, write_id, received=messages)
     return loader.outcome_counts()

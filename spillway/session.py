@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 # Settings the loader relies on: UTC for timestamp text without a zone, AQE for
@@ -49,6 +50,11 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def run_dir(spark: SparkSession, label: str, run: str | None) -> str:
+    """The folder of the run so named, the same one each time, or a fresh one without a name."""
+    return f"{checkpoint_root(spark)}/{label}/{run}" if run else new_run_dir(spark, label)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     fs, hpath = _fs(spark, path)
     return bool(fs.exists(hpath))
@@ -76,6 +82,28 @@ def write_text_file(spark: SparkSession, path: str, text: str) -> None:
         out.close()
 
 
+def rename_new(spark: SparkSession, source: str, target: str) -> bool:
+    """Rename a file in one step; returns False when the target exists, which then stays as it is."""
+    jvm = spark.sparkContext._jvm
+    fs, path = _fs(spark, target)
+    fs.mkdirs(path.getParent())
+    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.getUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    keep_target = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 0)
+    try:
+        context.rename(_fs(spark, source)[1], path, keep_target)
+    except Py4JJavaError as error:
+        if "FileAlreadyExistsException" not in str(error.java_exception.getClass()):
+            raise
+        return False
+    return True
+
+
+def file_sizes(spark: SparkSession, pattern: str) -> list[int]:
+    """The sizes in bytes of the files that a glob pattern matches."""
+    fs, hpath = _fs(spark, pattern)
+    return [status.getLen() for status in fs.globStatus(hpath) or []]
+
+
 def read_text_file(spark: SparkSession, path: str) -> str:
     fs, hpath = _fs(spark, path)
     stream = fs.open(hpath)

@@ -10,8 +10,9 @@ from spillway.plans.ingest import LoadPaths, Loader, create_catalog_tables, load
 from spillway.session import new_run_dir
 from spillway.sources import log
 from spillway.sources.log import ENVELOPE
-from spillway.streaming.dedup import dedup_stream
-from spillway.streaming.jobs import start_loader
+from spillway.sinks.tables import PartitionedLog
+from spillway.streaming.dedup import DedupSink, SeenIds
+from spillway.streaming.jobs import run_available, start_loader
 
 from envelopes import envelopes, message
 
@@ -24,14 +25,19 @@ def write_log_files(spark, folder, parts):
         os.utime(folder, None)
 
 
+def dedup_run(spark, run, horizon):
+    """Continue the run in that folder with the files that are there; the kept message ids so far."""
+    out = PartitionedLog(spark, f"{run}/out")
+    stream = log.stream_log(spark, f"{run}/log/part=*", max_files_per_trigger=1)
+    sink = DedupSink(SeenIds(spark, f"{run}/seen", horizon), out)
+    run_available(stream.writeStream.foreachBatch(sink), f"{run}/checkpoint")
+    return sorted(r["message_id"] for r in out.read(ENVELOPE).collect())
+
+
 def run_dedup(spark, parts, horizon):
     run = new_run_dir(spark, "test-dedup")
     write_log_files(spark, f"{run}/log", parts)
-    stream = log.stream_log(spark, f"{run}/log/part=*", max_files_per_trigger=1)
-    q = (dedup_stream(stream, horizon).writeStream.format("parquet").option("path", f"{run}/out")
-         .option("checkpointLocation", f"{run}/cp").trigger(availableNow=True).start())
-    q.awaitTermination()
-    return sorted(r["message_id"] for r in spark.read.schema(ENVELOPE).parquet(f"{run}/out").collect())
+    return dedup_run(spark, run, horizon)
 
 
 def test_dedup_across_files_and_within_horizon(spark):
@@ -85,15 +91,14 @@ def test_stream_restart_equals_batch(spark, sf):
     days = sorted(r[0] for r in m.select(F.to_date("received_at")).distinct().collect())
     parts = [m.where(F.to_date("received_at") == d) for d in days]
     folder = f"{live.paths.root}/log"
-    checkpoint = f"{live.paths.root}/checkpoint"
-    horizon = 30 * 24 * 3600
+    seen = SeenIds(spark, f"{live.paths.root}/seen", 30 * 24 * 3600)
     write_log_files(spark, folder, parts[:2])
-    start_loader(log.stream_log(spark, f"{folder}/part=*", max_files_per_trigger=1), live, checkpoint,
-                 horizon).awaitTermination()
+    start_loader(log.stream_log(spark, f"{folder}/part=*", max_files_per_trigger=1), live,
+                 live.paths.root, seen).awaitTermination()
     for i, part in enumerate(parts[2:], start=2):
         part.coalesce(1).write.parquet(f"{folder}/part={i:04d}")
-    start_loader(log.stream_log(spark, f"{folder}/part=*", max_files_per_trigger=1), live, checkpoint,
-                 horizon).awaitTermination()
+    start_loader(log.stream_log(spark, f"{folder}/part=*", max_files_per_trigger=1), live,
+                 live.paths.root, seen).awaitTermination()
     got = sorted((tuple(r) for r in live.outcome_counts().collect()), key=repr)
     assert got == want
     for tid in catalog.tables:
@@ -115,21 +120,11 @@ def test_backfill_then_live_equals_one_batch_load(spark, data_root):
 def test_dedup_state_survives_restart(spark):
     u = {"dataset": "d", "table": "t", "uniqueId": "u1"}
     run = new_run_dir(spark, "test-dedup-restart")
-    folder, out, cp = f"{run}/log", f"{run}/out", f"{run}/cp"
-
-    def run_once():
-        stream = log.stream_log(spark, f"{folder}/part=*", max_files_per_trigger=1)
-        q = (dedup_stream(stream, 10).writeStream.format("parquet").option("path", out)
-             .option("checkpointLocation", cp).trigger(availableNow=True).start())
-        q.awaitTermination()
-
-    write_log_files(spark, folder, [[message("a", u, "{}", 0)]])
-    run_once()
-    envelopes(spark, [message("b", u, "{}", 5)]).coalesce(1).write.parquet(f"{folder}/part=0001")
-    envelopes(spark, [message("c", u, "{}", 16)]).coalesce(1).write.parquet(f"{folder}/part=0002")
-    run_once()
-    got = sorted(r["message_id"] for r in spark.read.schema(ENVELOPE).parquet(out).collect())
-    assert got == ["a", "c"]
+    write_log_files(spark, f"{run}/log", [[message("a", u, "{}", 0)]])
+    assert dedup_run(spark, run, 10) == ["a"]
+    envelopes(spark, [message("b", u, "{}", 5)]).coalesce(1).write.parquet(f"{run}/log/part=0001")
+    envelopes(spark, [message("c", u, "{}", 16)]).coalesce(1).write.parquet(f"{run}/log/part=0002")
+    assert dedup_run(spark, run, 10) == ["a", "c"]
 
 
 def test_subscription_stream_equals_batch_load_of_its_topic(spark, sf):
