@@ -45,6 +45,9 @@ INFLATE_RESULT = T.StructType(
 )
 
 
+CHUNK_BYTES = 1 << 20
+
+
 def inflate_members(data: bytes, max_bytes: int | None = None) -> tuple[str, bytes | None, int, bool]:
     """Inflate all gzip members of ``data``.
 
@@ -54,34 +57,28 @@ def inflate_members(data: bytes, max_bytes: int | None = None) -> tuple[str, byt
     if not data or not data.startswith(GZIP_MAGIC):
         return STATUS_CORRUPT, None, 0, False
     out = bytearray()
-    members = 0
+    size = members = 0
     rest = data
     while True:
         inflater = zlib.decompressobj(31)
         try:
-            if max_bytes is None:
-                out += inflater.decompress(rest)
-            else:
-                budget = max_bytes - len(out)
-                chunk = inflater.decompress(rest, budget + 1)
-                out += chunk
-                if len(out) > max_bytes:
-                    return STATUS_TOO_LARGE, None, members, False
-                while inflater.unconsumed_tail and not inflater.eof:
-                    chunk = inflater.decompress(inflater.unconsumed_tail, max_bytes - len(out) + 1)
+            while not inflater.eof:
+                chunk = inflater.decompress(rest, CHUNK_BYTES)
+                rest = inflater.unconsumed_tail
+                if not chunk and not rest and not inflater.eof:
+                    return STATUS_CORRUPT, None, members, False
+                size += len(chunk)
+                # content over the limit is read to its end, since it may prove corrupt, but not held
+                if max_bytes is None or size <= max_bytes:
                     out += chunk
-                    if len(out) > max_bytes:
-                        return STATUS_TOO_LARGE, None, members, False
         except zlib.error:
             return STATUS_CORRUPT, None, members, False
-        if not inflater.eof:
-            return STATUS_CORRUPT, None, members, False
         members += 1
         rest = inflater.unused_data
-        if not rest:
-            return STATUS_OK, bytes(out), members, False
-        if not rest.startswith(GZIP_MAGIC):
-            return STATUS_OK, bytes(out), members, True
+        if not rest or not rest.startswith(GZIP_MAGIC):
+            if max_bytes is not None and size > max_bytes:
+                return STATUS_TOO_LARGE, None, members, bool(rest)
+            return STATUS_OK, bytes(out), members, bool(rest)
 
 
 def inflate_udf(max_bytes: int | None = None):

@@ -21,8 +21,8 @@ from pyspark.sql import types as T
 ARRAY_SEG = "[]"
 
 
-def parse_type(text: str) -> T.DataType:
-    return T.DataType.fromDDL(text)
+def parse_type(text: str | T.DataType) -> T.DataType:
+    return text if isinstance(text, T.DataType) else T.DataType.fromDDL(text)
 
 
 def type_class(dt: T.DataType) -> tuple[str, int | None, int | None]:
@@ -111,9 +111,12 @@ BASE64_TEXT = r"^([A-Za-z0-9+/]{4})*([A-Za-z0-9+/]{2}==|[A-Za-z0-9+/]{3}=)?\z"
 
 
 def _decimal_fits(text: Column, precision: int, scale: int) -> Column:
+    """Whether a number has no more places than the type, zeros at its end aside; exponents are written out by the cast."""
+    places = F.length(F.regexp_extract(text, r"\.([0-9]*?)0*\z", 1))
     wide = text.try_cast(T.DecimalType(38, 18))
     narrow = wide.try_cast(T.DecimalType(precision, scale))
-    return narrow.isNotNull() & (wide == narrow)
+    plain = ~text.rlike("[eE]")
+    return narrow.isNotNull() & F.when(plain, places <= scale).otherwise(wide == narrow)
 
 
 def conforms(kind: Column, text: Column, cls: Column, precision: Column, scale: Column,

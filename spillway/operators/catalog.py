@@ -77,9 +77,10 @@ class Catalog:
                 r["table_id"], r["project"], r["dataset"], r["table_name"],
                 list(zip(r["column_names"], r["data_types"])), list(r["required"]),
             )
-        self.decimal_types = sorted(
-            {(p, s) for t in self.tables.values() for _, cls, p, s in schema_paths(t.columns) if cls == "decimal"}
-        )
+
+    @property
+    def decimal_types(self) -> list[tuple[int, int]]:
+        return sorted({(p, s) for t in self.tables.values() for _, cls, p, s in schema_paths(t.columns) if cls == "decimal"})
 
     def lookup_df(self) -> DataFrame:
         """(project, dataset, table_name) -> table_id, for an exact-match join."""

@@ -17,21 +17,21 @@ from spillway.operators.routing import CODEC_GZIP, CODEC_NONE
 def with_inflated(df: DataFrame, max_bytes: int | None = None) -> DataFrame:
     """Add status, body_bytes, wire_bytes, gz_members and gz_trailing.
 
-    Requires ``codec``. Plain rows get status ok and their payload as body.
+    Requires ``codec``. Plain rows get status ok and their payload as body. A
+    message without payload counts as one with an empty payload.
     """
     gz = F.col("codec") == F.lit(CODEC_GZIP)
-    inflated = df.withColumn(
-        "_inflated", inflate(F.when(gz, F.col("payload")), max_bytes)
-    )
+    payload = F.coalesce(F.col("payload"), F.lit("").cast("binary"))
+    inflated = df.withColumn("_inflated", inflate(F.when(gz, payload), max_bytes))
     plain = F.col("codec") == F.lit(CODEC_NONE)
-    too_large = F.lit(False) if max_bytes is None else (F.octet_length("payload") > F.lit(max_bytes))
+    too_large = F.lit(False) if max_bytes is None else (F.octet_length(payload) > F.lit(max_bytes))
     return inflated.withColumns(
         {
             "status": F.when(plain & too_large, F.lit("payload_too_large"))
             .when(plain, F.lit(STATUS_OK))
             .otherwise(F.col("_inflated.status")),
-            "body_bytes": F.when(plain & ~too_large, F.col("payload")).otherwise(F.col("_inflated.body")),
-            "wire_bytes": F.octet_length("payload").cast("bigint"),
+            "body_bytes": F.when(plain & ~too_large, payload).otherwise(F.col("_inflated.body")),
+            "wire_bytes": F.octet_length(payload).cast("bigint"),
             "gz_members": F.col("_inflated.members"),
             "gz_trailing": F.col("_inflated.trailing"),
         }

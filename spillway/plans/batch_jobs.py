@@ -391,6 +391,14 @@ def ingest_batch(spark: SparkSession, base: str, project: str = DEFAULT_PROJECT)
     return load_batch(loader, _messages(spark, base))
 
 
+def payload_limits(spark: SparkSession, base: str, project: str = DEFAULT_PROJECT, max_bytes: int = 4096) -> DataFrame:
+    """The same load with a limit on what a message may hold once inflated; larger ones are refused by name."""
+    catalog = _catalog(spark, base)
+    loader = Loader(spark, catalog, _run(spark, "payload-limits"), project, max_bytes)
+    create_catalog_tables(catalog, loader.store)
+    return load_batch(loader, _messages(spark, base))
+
+
 def _classified(spark, base, project=DEFAULT_PROJECT):
     return classify(_kept(spark, base), _catalog(spark, base), project)
 

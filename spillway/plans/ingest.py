@@ -102,15 +102,7 @@ class Loader:
 
     def load(self, kept: DataFrame, write_id: str, received: DataFrame | None = None) -> None:
         """Load deduplicated envelopes; ``received`` are all that came, removed copies included."""
-        classified = classify(kept, self.catalog, self.project, self.max_bytes)
-        staged_df = classified.select(*[F.col("facts.row_json").alias(c) if c == "row_json" else F.col(c)
-                                        for c in STAGE_COLUMNS])
-        # Sorted by table within each file, so each table's read below skips the
-        # other tables' row groups through Parquet statistics.
-        self.stage_log.write(staged_df.sortWithinPartitions("outcome", "table_id"), write_id,
-                             partition_by=["outcome"])
-        staged = self.stage_log.read(staged_df.schema, write_id)
-
+        staged = self.stage(kept, write_id)
         self.write_tables(staged, write_id)
 
         rejects = staged.where(F.col("outcome") != "written").select(
@@ -124,6 +116,17 @@ class Loader:
         if received is not None:
             self.dup_log.write(duplicate_counts(received, staged), write_id)
 
+    def stage(self, kept: DataFrame, write_id: str) -> DataFrame:
+        """Classify envelopes and write them once; returns them as read back."""
+        classified = classify(kept, self.catalog, self.project, self.max_bytes)
+        staged_df = classified.select(*[F.col("facts.row_json").alias(c) if c == "row_json" else F.col(c)
+                                        for c in STAGE_COLUMNS])
+        # Sorted by table within each file, so each table's read below skips the
+        # other tables' row groups through Parquet statistics.
+        self.stage_log.write(staged_df.sortWithinPartitions("outcome", "table_id"), write_id,
+                             partition_by=["outcome"])
+        return self.stage_log.read(staged_df.schema, write_id)
+
     def write_tables(self, staged: DataFrame, write_id: str) -> None:
         """Append each table's written rows to it, one typed write per table present."""
         # Only table ids reach the driver; the list is bounded by the catalog.

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from spillway.functions.gzip_codec import STATUS_OK
 from spillway.functions.lenient_json import lenient_object
+from spillway.functions.types import conforms
 from spillway.operators.catalog import node_checks
 from spillway.operators.payloads import with_inflated, with_text
 from spillway.operators.routing import DEFAULT_PROJECT, filter_compression, with_route
@@ -168,6 +169,59 @@ def type_mismatch_fields(spark: SparkSession, base: str, project: str = DEFAULT_
     )
 
 
+def _value_type(n: Column, decimal_types) -> Column:
+    """The column type that one JSON value asks for."""
+    kind, text = n["kind"], n["text"]
+    fits = lambda cls: conforms(kind, text, F.lit(cls), F.lit(None).cast("int"), F.lit(None).cast("int"), decimal_types)
+    return (
+        F.when((kind == "integer") & text.try_cast("bigint").isNotNull(), "bigint")
+        .when(kind.isin("integer", "number"), "double")
+        .when(kind == "string", F.when(fits("date"), "date").when(fits("timestamp"), "timestamp").otherwise("string"))
+        .when(kind == "object", "record")
+        .otherwise(kind)
+    )
+
+
+def _merged_type(types: Column) -> Column:
+    """One type for all values that were seen at a path, or ``mixed``."""
+    numbers, texts = F.array(F.lit("bigint"), F.lit("double")), F.array(*map(F.lit, ("date", "timestamp", "string")))
+    return (
+        F.when(F.size(types) == 1, types[0])
+        .when(F.size(F.array_except(types, numbers)) == 0, "double")
+        .when(F.size(F.array_except(types, texts)) == 0, "string")
+        .otherwise("mixed")
+    )
+
+
+def suggest_schema_changes(spark: SparkSession, base: str, project: str = DEFAULT_PROJECT) -> DataFrame:
+    """The columns and fields that accepted payloads carry and their tables lack, with the types their values ask for.
+
+    For a destination without a table that is every path. A payload first folds its own
+    values to one entry per path and type, so only those are counted across payloads.
+    """
+    rows = jobs._classified(spark, base, project).where(F.col("facts.ok"))
+    schema, exists = F.col("schema_map"), F.col("table_id").isNotNull()
+
+    def missing_key(segs: Column, i: Column) -> Column:
+        """Whether the first i steps lead to a key that its record in the table lacks."""
+        record = (i == 1) | (F.try_element_at(schema, F.slice(segs, F.lit(1), F.greatest(i - 1, F.lit(1))))["cls"] == "struct")
+        return ~F.map_contains_key(schema, F.slice(segs, F.lit(1), i)) & record
+
+    def missing(n: Column) -> Column:
+        lacks = F.exists(F.sequence(F.lit(1), F.size(n["segs"])), lambda i: missing_key(n["segs"], i))
+        return n["reach"].isin("c", "s") & (n["kind"] != "null") & (~exists | F.coalesce(lacks, F.lit(False)))
+
+    values = F.transform(F.filter("facts.nodes", missing), lambda n: F.struct(path_text(n["segs"]).alias("path"), _value_type(n, []).alias("type")))
+    rows = rows.select("dataset", "table_name", exists.alias("table_exists"), F.array_distinct(values).alias("values"))
+    rows = rows.withColumn("paths", F.col("values.path"))
+    # a payload with several types at a path counts once
+    first = F.transform("values", lambda v, i: F.struct(v["path"].alias("path"), v["type"].alias("type"), (F.array_position("paths", v["path"]) == i + 1).cast("long").alias("n")))
+    found = rows.select("dataset", "table_name", "table_exists", F.explode(first).alias("v"))
+    return found.groupBy("dataset", "table_name", F.col("v.path").alias("path"), "table_exists").agg(
+        F.collect_set("v.type").alias("types"), F.sum("v.n").cast("bigint").alias("messages"),
+    ).select("dataset", "table_name", "path", _merged_type(F.col("types")).alias("data_type"), "messages", "table_exists")
+
+
 def lenient_json_rejects(spark: SparkSession, base: str, project: str = DEFAULT_PROJECT) -> DataFrame:
     rows = jobs._classified(spark, base, project).where(F.col("reject_reason") == "malformed_json")
     rows = rows.select("counter_name", lenient_object(F.col("body")).alias("lenient"))

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -120,11 +120,13 @@ def read_topic(spark: SparkSession, log_path: str, topic: str, start_time,
 
 def _kafka_envelope_columns(records: DataFrame) -> dict:
     headers = F.col("headers")
+    # brokers allow several headers of one name; the last one counts
+    last = F.filter(headers, lambda h, i: ~F.exists(F.slice(headers, i + 2, F.size(headers)), lambda later: later["key"] == h["key"]))
     attrs = F.when(
         headers.isNull() | (F.size(headers) == 0), F.lit(None).cast("map<string,string>")
     ).otherwise(
         F.map_from_entries(
-            F.transform(headers, lambda h: F.struct(h["key"].alias("key"), h["value"].cast("string").alias("value")))
+            F.transform(last, lambda h: F.struct(h["key"].alias("key"), h["value"].cast("string").alias("value")))
         )
     )
     return {
@@ -146,6 +148,21 @@ def kafka_to_envelope(records: DataFrame) -> DataFrame:
     return records.select(*[c.alias(n) for n, c in _kafka_envelope_columns(records).items()])
 
 
+def record_envelopes(records: DataFrame) -> DataFrame:
+    """Records of the common broker shape as full envelopes; they arrive when they are read."""
+    cols = _kafka_envelope_columns(records)
+    return records.select(
+        cols["message_id"].alias("message_id"), F.col("topic"), cols["publish_time"].alias("publish_time"),
+        F.current_timestamp().alias("received_at"), cols["attributes"].alias("attributes"), cols["payload"].alias("payload"))
+
+
+def offset_order_col() -> Column:
+    """Orders envelopes made from broker records by offset, then partition and topic."""
+    parts = F.split("message_id", "/")
+    number = lambda i: F.element_at(parts, i).cast("bigint")
+    return F.struct(number(-1), number(-2), F.col("topic"))
+
+
 def stream_kafka(spark: SparkSession, bootstrap_servers: str, topics: str, start_time=None,
                  options: dict | None = None) -> DataFrame:
     """The log as a stream of envelopes from Kafka topics.
@@ -168,14 +185,7 @@ def stream_kafka(spark: SparkSession, bootstrap_servers: str, topics: str, start
         reader = reader.option("startingOffsets", "latest")
     for key, value in (options or {}).items():
         reader = reader.option(key, value)
-    records = reader.load()
-    cols = _kafka_envelope_columns(records)
-    # the arrival time is when the micro-batch reads the record
-    envelopes = records.select(
-        cols["message_id"].alias("message_id"), F.col("topic"), cols["publish_time"].alias("publish_time"),
-        F.current_timestamp().alias("received_at"), cols["attributes"].alias("attributes"),
-        cols["payload"].alias("payload"),
-    )
+    envelopes = record_envelopes(reader.load())
     if start_time is not None:
         envelopes = envelopes.where(F.col("publish_time") >= F.lit(start_time).cast("timestamp"))
     return envelopes
