@@ -165,7 +165,7 @@ def offset_order_col() -> Column:
 
 def stream_kafka(spark: SparkSession, bootstrap_servers: str, topics: str, start_time=None,
                  options: dict | None = None) -> DataFrame:
-    """The log as a stream of envelopes from Kafka topics.
+    """Kafka topics as a stream of broker records.
 
     Needs the Spark Kafka connector on the cluster. ``start_time`` (a
     timestamp) starts every partition at that publish time, the Kafka form of a
@@ -185,7 +185,5 @@ def stream_kafka(spark: SparkSession, bootstrap_servers: str, topics: str, start
         reader = reader.option("startingOffsets", "latest")
     for key, value in (options or {}).items():
         reader = reader.option(key, value)
-    envelopes = record_envelopes(reader.load())
-    if start_time is not None:
-        envelopes = envelopes.where(F.col("publish_time") >= F.lit(start_time).cast("timestamp"))
-    return envelopes
+    records = reader.load()
+    return records if start_time is None else records.where(F.col("timestamp") >= F.lit(start_time).cast("timestamp"))
