@@ -21,9 +21,12 @@ from pyspark.sql import functions as F
 from spillway.llm import bitmap
 from spillway.llm.batches import SPACE_SEPARATED, gram_hashes, mix, slices, word_hashes
 from spillway.llm.components import components, shortened
-from spillway.llm.tables import settled, utf8
+from spillway.llm.tables import in_small_batches, settled, utf8
 
-COMMON_IN_BATCH = 4
+#: Shingles count as common from so many rows in so many neighbouring ones.
+COMMON_IN_BATCH, BATCH_ROWS = 2, 1000
+#: Texts of so many bytes together are cut into shingles at once.
+SLICE_BYTES = 500_000
 MOST_COMMON = 200_000
 #: With so many partners a row or fewer, all pairs that are left are compared without further leaders.
 FEW_PARTNERS = 16
@@ -33,7 +36,7 @@ SKETCH_WORDS = 8
 
 def shingle_sets(texts: list[bytes | None], size: int = 5) -> Iterator[np.ndarray]:
     """The sorted distinct shingle hashes of each text; a text of fewer words is one shingle, one without words none."""
-    for a, b in slices(texts):
+    for a, b in slices(texts, SLICE_BYTES):
         words, first = word_hashes(texts[a:b], SPACE_SEPARATED)
         grams = gram_hashes(words, size)
         for start, end in zip(first[:-1], first[1:], strict=True):
@@ -76,10 +79,11 @@ def node_of(shingles: np.ndarray) -> np.int64:
 def _common_in_batches(size: int):
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            sets = list(shingle_sets(list(frame["text"]), size))
-            values, counts = np.unique(np.concatenate(sets or [np.zeros(0, np.uint64)]), return_counts=True)
-            often = counts >= COMMON_IN_BATCH
-            yield pd.DataFrame({"hash": values[often].view(np.int64), "n": counts[often]})
+            for start in range(0, len(frame), BATCH_ROWS):
+                sets = list(shingle_sets(list(frame["text"][start : start + BATCH_ROWS]), size))
+                values, counts = np.unique(np.concatenate(sets), return_counts=True)
+                often = counts >= COMMON_IN_BATCH
+                yield pd.DataFrame({"hash": values[often].view(np.int64), "n": counts[often]})
 
     return count
 
@@ -105,6 +109,7 @@ def _may_link(percent: int) -> Column:
     )
 
 
+@in_small_batches
 def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """Groups of documents linked by similar shingle sets.
 

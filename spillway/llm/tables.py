@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,3 +40,27 @@ def sampled(df: DataFrame, key: str, n: int) -> DataFrame:
     hashed = F.xxhash64(key)
     last = df.select(hashed.alias("h")).orderBy("h").limit(n).agg(F.max("h")).first()[0]
     return df.where(hashed <= F.lit(last))
+
+
+#: What one batch of rows sent to Python may hold, beyond a single longer row.
+BATCH_BYTES = 4_000_000
+
+
+def in_small_batches(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Bounds the texts that Python tasks hold at once, while an operator runs its jobs on a table.
+
+    Spark's own limit counts rows, and ten thousand long texts are too many.
+    """
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+    @wraps(operator)
+    def bounded(docs: DataFrame, *args, **kwargs) -> DataFrame:
+        conf = docs.sparkSession.conf
+        before = conf.get(setting, None)
+        conf.set(setting, str(BATCH_BYTES))
+        try:
+            return operator(docs, *args, **kwargs)
+        finally:
+            conf.unset(setting) if before is None else conf.set(setting, before)
+
+    return bounded
