@@ -173,17 +173,18 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
     wanted = settled(marks.join(wanted, "node", "left_semi").select("doc_id", "node", F.xxhash64("doc_id").alias("hash")), "wanted")
     near = spark.sparkContext.broadcast(bitmap.build(wanted))
 
-    @F.pandas_udf("boolean")
-    def may_be_wanted(hashes: pd.Series) -> pd.Series:
-        return pd.Series(bitmap.contains(near.value, hashes.to_numpy()))
-
+    # one function for both steps: each Python function of a stage has workers of its own, and their memory
     @F.pandas_udf("own long, tokens array<long>")
-    def second_order(texts: pd.Series) -> pd.DataFrame:
-        rows = [(node_of(x), prefix(x, common.value, 2, percent).view(np.int64)) for x in shingle_sets(list(texts), size)]
+    def second_order(texts: pd.Series, hashes: pd.Series) -> pd.DataFrame:
+        """Node and prefix of each text that may be wanted; no tokens for the others."""
+        rows = [(0, None)] * len(texts)
+        may_be_wanted = np.flatnonzero(bitmap.contains(near.value, hashes.to_numpy()))
+        for i, x in zip(may_be_wanted, shingle_sets([texts.iloc[i] for i in may_be_wanted], size), strict=True):
+            rows[i] = node_of(x), prefix(x, common.value, 2, percent).view(np.int64)
         return pd.DataFrame(rows, columns=["own", "tokens"])
 
-    texts = docs.where(may_be_wanted(F.xxhash64("doc_id"))).join(wanted, "doc_id")
-    texts = texts.select("text", "node", second_order(utf8("text")).alias("s")).where("node = s.own")
+    texts = docs.select("doc_id", "text", second_order(utf8("text"), F.xxhash64("doc_id")).alias("s")).where("s.tokens is not null")
+    texts = texts.join(wanted, "doc_id").where("node = s.own")
     texts = settled(texts.select("text", "node", "s.tokens").dropDuplicates(["node"]), "near-texts")
 
     @F.pandas_udf("boolean")
