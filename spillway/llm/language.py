@@ -7,7 +7,6 @@ forward pass along its letters; a text's is the product over its words.
 
 from __future__ import annotations
 
-import math
 import os
 from collections import Counter, defaultdict
 from collections.abc import Iterator
@@ -20,9 +19,11 @@ from pyspark.sql import functions as F
 
 from spillway.llm.tables import sampled
 
-LONGEST_PIECE = 12
-LONGEST_WORD = 40
+#: For learning, longer words count as several.
+LONGEST_LEARNED = 40
 CACHED_WORDS = 200_000
+#: Texts of so many letters together are scored at once.
+SLICE_LETTERS = 500_000
 OTHER = 1e-7
 START = "▁"
 
@@ -32,48 +33,41 @@ def vocabulary(path: str | None = None) -> list[str]:
     path = path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     model = sentencepiece.SentencePieceProcessor(model_file=path)
     found = {model.id_to_piece(i).lower() for i in range(model.get_piece_size()) if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i))}
-    return sorted(p for p in found if len(p) <= LONGEST_PIECE)
+    return sorted(found)
 
 
-def words(text: str | None) -> list[str]:
-    """The lower-cased words between white space, each behind the mark of a word's start; long ones in parts."""
-    found = []
-    for word in (text or "").lower().split():
-        word = START + word
-        found += [word] if len(word) <= LONGEST_WORD else [word[i : i + LONGEST_WORD] for i in range(0, len(word), LONGEST_WORD)]
-    return found
+def words(text: str) -> list[str]:
+    """The lower-cased words between white space, each behind the mark of a word's start."""
+    return [START + word for word in text.lower().split()]
 
 
-def forward(word: str, pieces: dict[str, tuple[float, ...]], other: tuple[float, ...]) -> list[tuple[float, ...]]:
-    """For each prefix of the word its probability in each language, over all segmentations."""
-    languages = range(len(other))
-    sums = [tuple(1.0 for _ in languages)]
+def forward(word: str, pieces: dict[str, float], longest: int) -> list[float]:
+    """For each prefix of a word its probability in one language, over all segmentations."""
+    sums = [1.0]
     for end in range(1, len(word) + 1):
-        total = [sums[end - 1][k] * other[k] for k in languages]
-        for start in range(max(0, end - LONGEST_PIECE), end):
+        total = sums[end - 1] * OTHER
+        for start in range(max(0, end - longest), end):
             p = pieces.get(word[start:end])
             if p is not None:
-                before = sums[start]
-                for k in languages:
-                    total[k] += before[k] * p[k]
-        sums.append(tuple(total))
+                total += sums[start] * p
+        sums.append(total)
     return sums
 
 
 def expected_counts(counted: dict[str, int], pieces: dict[str, float]) -> Counter[str]:
     """How often each piece is used in one language's words, over all segmentations by their probability."""
-    table, other = {p: (x,) for p, x in pieces.items()}, (OTHER,)
-    backwards = {p[::-1]: x for p, x in table.items()}
+    longest = max(map(len, pieces), default=0)
+    backwards = {p[::-1]: x for p, x in pieces.items()}
     found: Counter[str] = Counter()
     for word, n in counted.items():
-        left = forward(word, table, other)
-        right = forward(word[::-1], backwards, other)
-        total = left[-1][0]
+        left = forward(word, pieces, longest)
+        right = forward(word[::-1], backwards, longest)
+        total = left[-1]
         for end in range(1, len(word) + 1):
-            for start in range(max(0, end - LONGEST_PIECE), end):
+            for start in range(max(0, end - longest), end):
                 p = pieces.get(word[start:end])
                 if p:
-                    found[word[start:end]] += n * left[start][0] * p * right[len(word) - end][0] / total
+                    found[word[start:end]] += n * left[start] * p * right[len(word) - end] / total
     return found
 
 
@@ -104,8 +98,9 @@ def learn(docs: DataFrame, per_language: int = 2500, rounds: int = 2, path: str
             for frame in frames:
                 by_language: dict[str, Counter[str]] = defaultdict(Counter)
                 for lang, word, n in zip(frame["lang"], frame["word"], frame["count"], strict=True):
-                    for part in words(word):
-                        by_language[lang][part] += n
+                    word = START + word
+                    for i in range(0, len(word), LONGEST_LEARNED):
+                        by_language[lang][word[i : i + LONGEST_LEARNED]] += n
                 for lang, counted in by_language.items():
                     found = expected_counts(counted, shared.value[lang])
                     yield pd.DataFrame({"lang": lang, "piece": list(found), "n": list(found.values())})
@@ -119,25 +114,92 @@ def learn(docs: DataFrame, per_language: int = 2500, rounds: int = 2, path: str
     return model
 
 
-class WordScores(dict):
-    """Log probabilities of words by language, found on first use."""
+class WordScores:
+    """Log probabilities of words by language, over all segmentations; those of recent words are kept."""
 
     def __init__(self, model: dict[str, dict[str, float]], languages: list[str]):
-        pieces = {p for table in model.values() for p in table}
-        self.pieces = {p: tuple(model[lang][p] for lang in languages) for p in pieces}
-        self.other = (OTHER,) * len(languages)
-
-    def __missing__(self, word: str) -> np.ndarray:
-        if len(self) >= CACHED_WORDS:
-            self.clear()
-        value = self[word] = tuple(map(math.log, forward(word, self.pieces, self.other)[-1]))
-        return value
+        self.by_length: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+        pieces = sorted({p for table in model.values() for p in table})
+        for n in sorted({len(p) for p in pieces}):
+            own = [p for p in pieces if len(p) == n]
+            hashes = self.hashes("".join(own), n)[::n]
+            order = np.argsort(hashes)
+            chances = np.array([[model[lang][p] for lang in languages] for p in own])
+            self.by_length[n] = hashes[order], chances[order]
+        self.known: dict[str, int] = {}
+        self.table = np.zeros((CACHED_WORDS, len(languages)))
+
+    @staticmethod
+    def hashes(letters: str, n: int, before: np.ndarray | None = None) -> np.ndarray:
+        """A hash of the n letters from each place on; `before` holds those of one letter fewer."""
+        codes = np.frombuffer(letters.encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64) + np.uint64(1)
+        steps = range(n) if before is None else range(n - 1, n)
+        out = np.zeros(len(codes), np.uint64) if before is None else before
+        for i in steps:
+            out = out[: len(codes) - i] * np.uint64(0x9E3779B97F4A7C15) + codes[i:]
+            out ^= out >> np.uint64(29)
+        return out
+
+    def scored(self, new: list[str]) -> np.ndarray:
+        """The forward pass over all words at once, one step for each letter."""
+        order = sorted(range(len(new)), key=lambda i: -len(new[i]))
+        letters = "".join(new[i] for i in order)
+        lengths = np.array([len(new[i]) for i in order])
+        starts = np.cumsum(lengths) - lengths
+        found, hashes = [], None
+        for n in range(1, min(max(self.by_length, default=0), int(lengths[0])) + 1):
+            hashes = self.hashes(letters, n, hashes)
+            if n in self.by_length:
+                known, chances = self.by_length[n]
+                at = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
+                found.append((n, np.where(known[at] == hashes, at, -1), chances))
+        longest = max(self.by_length, default=1)
+        # the sums of the last prefixes, each word and language with its own scale
+        sums = np.ones((longest + 1, len(new), self.table.shape[1]))
+        scale, out = np.zeros(sums.shape[1:]), np.zeros(sums.shape[1:])
+        for end in range(1, int(lengths[0]) + 1):
+            n_left = int(np.searchsorted(-lengths, -end, side="right"))
+            total = sums[(end - 1) % (longest + 1), :n_left] * OTHER
+            for n, at, chances in found:
+                if n > end:
+                    break
+                piece = at[starts[:n_left] + end - n]
+                hit = np.flatnonzero(piece >= 0)
+                total[hit] += sums[(end - n) % (longest + 1), hit] * chances[piece[hit]]
+            sums[end % (longest + 1), :n_left] = total
+            if end % 8 == 0:
+                factor = 1 / total
+                scale[:n_left] -= np.log(factor)
+                sums[:, :n_left] *= factor
+            done = slice(int(np.searchsorted(-lengths, -end, side="left")), n_left)
+            out[done] = np.log(sums[end % (longest + 1), done]) + scale[done]
+        back = np.empty_like(out)
+        back[order] = out
+        return back
+
+    def totals(self, texts: list[str]) -> np.ndarray:
+        """For each text with words the sum over them."""
+        split = [words(t) for t in texts]
+        new = list({w for text in split for w in text if w not in self.known})
+        if len(self.known) + len(new) > len(self.table):
+            self.known = {}
+            new = list({w for text in split for w in text})
+            if len(new) > len(self.table):
+                self.table = np.zeros((len(new), self.table.shape[1]))
+        if new:
+            first = len(self.known)
+            self.table[first : first + len(new)] = self.scored(new)
+            self.known.update(zip(new, range(first, first + len(new)), strict=True))
+        sizes = np.array([len(text) for text in split])
+        places = np.fromiter((self.known[w] for text in split for w in text), np.int64, int(sizes.sum()))
+        return np.add.reduceat(self.table[places], np.cumsum(sizes) - sizes)
 
 
 def language(model: dict[str, dict[str, float]], text: Column) -> Column:
     """A struct of the most probable language and its probability (all taken as equally frequent).
 
-    A text that is null or has no letter gets `und` with 0, as does any text if no language was learned.
+    A text that is null or has no letter gets `und` with 0, as does any text if no language was
+    learned. Texts and words of any length are scored whole; equal texts score alike.
     """
     languages = sorted(model)
     held: list[WordScores] = []
@@ -146,14 +208,16 @@ def language(model: dict[str, dict[str, float]], text: Column) -> Column:
     def identify(texts: pd.Series) -> pd.DataFrame:
         if not held:
             held.append(WordScores(model, languages))
-        rows = []
-        for t in texts:
-            if not languages or t is None or not any(map(str.isalpha, t)):
-                rows.append(("und", 0.0))
-                continue
-            totals = np.array(list(map(held[0].__getitem__, words(t)))).sum(axis=0)
-            best = int(totals.argmax())
-            rows.append((languages[best], float(1 / np.exp(totals - totals[best]).sum())))
+        rows = [("und", 0.0)] * len(texts)
+        spoken = [i for i, t in enumerate(texts) if languages and t is not None and any(map(str.isalpha, t))]
+        ends = np.cumsum([len(texts.iloc[i]) for i in spoken]) // SLICE_LETTERS
+        for part in np.split(np.array(spoken, np.int64), np.flatnonzero(np.diff(ends)) + 1):
+            if len(part):
+                totals = held[0].totals([texts.iloc[i] for i in part])
+                best = totals.argmax(axis=1)
+                scores = 1 / np.exp(totals - totals.max(axis=1, keepdims=True)).sum(axis=1)
+                for i, k, score in zip(part, best, scores, strict=True):
+                    rows[i] = languages[k], float(score)
         return pd.DataFrame(rows, columns=["lang_pred", "score"])
 
     return identify(text)

@@ -128,9 +128,9 @@ def mixed(
         F.when(F.col("is_cut"), F.coalesce("last", F.lit(-(1 << 63)))).otherwise(F.lit((1 << 63) - 1)).alias("slot_last"),
     )
     own = [c for c in docs.columns if c not in ("mix_pass", "mix_order")]
-    placed = blocks_of(docs.select(own)).join(slots, F.col("source").eqNullSafe(F.col("slot_source")) & (F.col("mix_block") == F.col("slot_block")))
+    placed = blocks_of(docs.select("doc_id", "source", F.struct(*own).alias("row"))).join(slots, F.col("source").eqNullSafe(F.col("slot_source")) & (F.col("mix_block") == F.col("slot_block")))
     turn = F.xxhash64(F.lit(seed + 1), "slot_pass", "doc_id")
     spot = F.pmod(F.xxhash64(F.lit(seed + 2), "slot_pass", "doc_id"), F.lit(1 << 30)) / (1 << 30)
     return placed.where(turn <= F.col("slot_last")).select(
-        *own, F.col("slot_pass").alias("mix_pass"), (F.col("slot_start") + F.col("slot_share") * spot).alias("mix_order")
+        "row.*", F.col("slot_pass").alias("mix_pass"), (F.col("slot_start") + F.col("slot_share") * spot).alias("mix_order")
     )

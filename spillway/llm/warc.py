@@ -83,6 +83,9 @@ def read_archive(source) -> Iterator[tuple[dict[str, str], bytes]]:
     dictionary = source.read(size)
     if len(dictionary) != size:
         raise ArchiveError("dictionary cut short")
+    if dictionary.startswith(zstandard.FRAME_HEADER):
+        # the frame may hold the dictionary compressed, without one of its own
+        dictionary = zstandard.ZstdDecompressor().decompressobj().decompress(dictionary)
     reader = zstandard.ZstdDecompressor(dict_data=zstandard.ZstdCompressionDict(dictionary) if dictionary else None)
     rest = b""
     while rest or (rest := source.read(CHUNK)):
