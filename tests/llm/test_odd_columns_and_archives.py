@@ -19,7 +19,7 @@ def test_mixing_keeps_columns_named_like_its_own(spark):
 def test_archive_with_a_compressed_dictionary():
     samples = [f"<html><p>made up page {i} of many pages</p></html>".encode() * 3 for i in range(300)]
     dictionary = zstandard.train_dictionary(2000, samples).as_bytes()
-    record = b"WARC/1.1\r\nWARC-Type: metadata\r\nContent-Length: 4\r\n\r\nnote\r\n\r\n"
+    record = b"WARC/1.1\r\nWARC-Type: metadata\r\nWARC-Record-ID: <urn:x:1>\r\nWARC-Date: 2026-05-04T00:00:00Z\r\nContent-Length: 4\r\n\r\nnote\r\n\r\n"
     plain = io.BytesIO()
     warc.write_archive(plain, dictionary, iter([record, record]))
     records = plain.getvalue()[8 + len(dictionary) :]
