@@ -12,25 +12,32 @@ answered by every block, and the best of all blocks win.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+#: Vectors in a block, on average; ranks within one fit 16 bits.
 BLOCK = 8192
 
 
 class Index:
-    """Sorted projections of a block of vectors."""
+    """Sorted projections of a block of vectors, and each vector's rank on every line."""
 
     def __init__(self, vectors: np.ndarray, longest: float, lines: int, seed: int):
         self.vectors = vectors
+        self.longest = longest
         lift = np.sqrt(np.maximum(longest**2 - (vectors**2).sum(axis=1), 0))
         self.directions = np.random.default_rng(seed).standard_normal((vectors.shape[1] + 1, lines))
-        self.longest = longest
         places = np.column_stack([vectors, lift]) @ self.directions
-        self.order = np.argsort(places, axis=0, kind="stable").T.copy()
-        self.places = np.sort(places, axis=0).T.copy()
+        order = np.argsort(places, axis=0, kind="stable")
+        self.places = np.take_along_axis(places, order, axis=0).T.copy()
+        ranks = np.empty(places.shape, np.uint16)
+        np.put_along_axis(ranks, order, np.arange(len(vectors), dtype=np.uint16)[:, None], axis=0)
+        self.ranks = ranks.T.copy()
+        self.scratch = np.empty_like(self.ranks), np.empty(self.ranks.shape, bool)
 
     def candidates(self, query: np.ndarray, enough: int, threshold: float = 0.7, width: float = 0.6, growth: float = 1.25) -> np.ndarray:
         """Vectors that share at least `threshold` of the windows, which grow until `enough` do."""
@@ -38,18 +45,28 @@ class Index:
         if n <= enough:
             return np.arange(n)
         at = np.append(query * (self.longest / np.sqrt(query @ query)), 0) @ self.directions
-        low = high = [int(np.searchsorted(p, a)) for p, a in zip(self.places, at, strict=True)]
-        hits, half = np.zeros(n, np.int64), width * self.longest
+        half = width * self.longest
+        offset, inside = self.scratch
         while True:
-            wider = [np.searchsorted(p, (a - half, a + half)).tolist() for p, a in zip(self.places, at, strict=True)]
-            parts = [x for o, (i, j), a, b in zip(self.order, wider, low, high, strict=True) for x in (o[i:a], o[b:j])]
-            hits += np.bincount(np.concatenate(parts), minlength=n)
-            found = np.flatnonzero(hits >= threshold * lines)
+            ends = np.array([p.searchsorted((a - half, a + half)) for p, a in zip(self.places, at, strict=True)], np.uint16)
+            # ranks below a window wrap around to large numbers, so one comparison tests both of its ends
+            np.less(np.subtract(self.ranks, ends[:, :1], out=offset), ends[:, 1:] - ends[:, :1], out=inside)
+            found = np.flatnonzero(inside.view(np.uint8).sum(axis=0, dtype=np.uint8) >= math.ceil(threshold * lines))
             if len(found) >= enough:
                 return found
-            low, high = zip(*wider, strict=True)
             half *= growth
 
+    def best(self, query: np.ndarray, ids: np.ndarray, found: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """Ids and inner products of the `k` best of the vectors found, ties to the smaller id."""
+        if len(found) > k:
+            rough = self.vectors.take(found, axis=0) @ query
+            # equal vectors may differ in the last places of a matrix product, never by this much
+            slack = 1e-9 * self.longest * np.sqrt(query @ query)
+            found = found[rough >= np.partition(rough, -k)[-k] - slack]
+        scores = (self.vectors[found] * query).sum(axis=1)
+        first = np.lexsort((ids[found], -scores))[:k]
+        return ids[found][first], scores[first]
+
 
 def nearest(
     vectors: DataFrame, queries: DataFrame, k: int = 20, lines: int = 48, share: float = 0.25, seed: int = 11
@@ -61,7 +78,7 @@ def nearest(
     hold null or non-finite parts take no part. Each query is answered from the
     vectors with as many parts as it has; one that finds fewer than `k` gets all.
     Each block verifies at least `share` of its vectors, which sets the recall.
-    Rows that repeat a vec_id are vectors of their own.
+    Rows that repeat a vec_id are vectors of their own. At most 255 `lines`.
     """
 
     def usable(rows: DataFrame) -> DataFrame:
@@ -95,14 +112,15 @@ def nearest(
             return pd.DataFrame({"query_id": [], "vec_id": [], "score": []}).astype({"query_id": int, "vec_id": int})
         ids, index = block["vec_id"].to_numpy(), Index(np.stack(block["x"]), block["longest"].iloc[0], lines, seed)
         enough = max(10 * k, int(share * len(ids)))
-        out = []
+        rows = []
         for number, query in zip(asked["vec_id"], asked["x"], strict=True):
             found = index.candidates(query, enough)
-            found = found[ids[found] != number]
-            scores = (index.vectors[found] * query).sum(axis=1)
-            best = np.lexsort((ids[found], -scores))[:k]
-            out.append(pd.DataFrame({"query_id": number, "vec_id": ids[found][best], "score": scores[best]}))
-        return pd.concat(out)
+            rows.append(index.best(query, ids, found[ids[found] != number], k))
+        return pd.DataFrame({
+            "query_id": np.repeat(asked["vec_id"].to_numpy(), [len(near) for near, _ in rows]),
+            "vec_id": np.concatenate([near for near, _ in rows]),
+            "score": np.concatenate([scores for _, scores in rows]),
+        })
 
     by = ("parts", "block", "group")
     found = vectors.groupBy(*by).cogroup(queries.groupBy(*by)).applyInPandas(search, schema)

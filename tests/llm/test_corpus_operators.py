@@ -8,6 +8,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from spillway.llm import decontaminate, line_dedup, mixing, neighbours, similarity, substrings, toxicity, warc
@@ -199,3 +200,22 @@ def test_toxic_words_are_learned_by_compression():
     evidence = toxicity.Evidence(model)
     scores = toxicity.logistic.probability(model.weights, np.array([evidence.strongest(t) for t in texts[400:]]))
     assert ((scores >= 0.7) == np.array(labels[400:], bool)).mean() > 0.95
+
+
+def test_neighbour_search_finds_nine_tenths_of_the_nearest(spark):
+    """Random directions, the hardest case, over several blocks; lengths differ, and a third of the rows are one vector."""
+    rng = np.random.default_rng(9)
+    x = rng.standard_normal((12_000, 32)) * rng.uniform(0.8, 1.2, (12_000, 1))
+    x[::3] = x[0]
+    vectors = spark.createDataFrame(pd.DataFrame({"vec_id": range(len(x)), "embedding": list(x)}))
+    got = defaultdict(list)
+    for r in neighbours.nearest(vectors, vectors.where("vec_id % 200 = 1")).orderBy("query_id", "rank").collect():
+        got[r.query_id].append((r.vec_id, r.score))
+    found = 0
+    for q, near in got.items():
+        scores = (x * x[q]).sum(axis=1)
+        assert all(abs(scores[i] - s) < 1e-12 * 32 for i, s in near) and q not in dict(near)
+        assert near == sorted(near, key=lambda v: (-v[1], v[0]))
+        scores[q] = -np.inf
+        found += len({i for i, _ in near} & set(np.lexsort((np.arange(len(x)), -scores))[:20].tolist()))
+    assert len(got) == 60 and found >= 0.9 * 20 * len(got)
