@@ -4,8 +4,12 @@ Two zstandard dictionaries are trained, one on the passages that set toxic
 texts apart and one on ordinary text. Each window of a text (a word with its
 blanks) is compressed with both. A window that the toxic dictionary shortens
 more than the ordinary one speaks for toxicity; how much, a table learned on
-labelled texts kept out of dictionary training says for each pair of lengths.
-The strongest windows of a text give its score.
+the labelled texts says for each pair of lengths. The strongest windows of a
+text give its score.
+
+Windows are single words because one insult in a long harmless text counts: in
+longer windows, and in a dictionary of whole toxic texts, it drowns in the rest.
+Texts of any length are scored whole, and repeated rows score alike.
 """
 
 from __future__ import annotations
