@@ -399,8 +399,8 @@ def payload_limits(spark: SparkSession, base: str, project: str = DEFAULT_PROJEC
     return load_batch(loader, _messages(spark, base))
 
 
-def _classified(spark, base, project=DEFAULT_PROJECT):
-    return classify(_kept(spark, base), _catalog(spark, base), project)
+def _classified(spark, base, project=DEFAULT_PROJECT, **options):
+    return classify(_kept(spark, base), _catalog(spark, base), project, **options)
 
 
 def rejected_messages(spark: SparkSession, base: str, project: str = DEFAULT_PROJECT) -> DataFrame:

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spillway.functions.gzip_codec import STATUS_OK
-from spillway.functions.json_facts import json_facts
+from spillway.functions.json_facts import DEEPEST, DEEPEST_LOADED, json_facts
 from spillway.operators.catalog import Catalog, node_checks
 from spillway.operators.routing import DEFAULT_PROJECT, codec_col, is_routable, with_route
 from spillway.operators.payloads import with_inflated, with_text
@@ -43,26 +43,26 @@ REASONS = [
 ]
 
 
-def with_facts(df: DataFrame, with_nodes: bool = True) -> DataFrame:
-    """Parse ``body`` (only where the payload decoded) into the ``facts`` struct."""
+def with_facts(df: DataFrame, with_nodes: bool = True, deepest: int = DEEPEST) -> DataFrame:
+    """Parse ``body`` (only where the payload decoded) into the ``facts`` struct, listing values down to ``deepest``."""
     ok = F.col("status") == F.lit(STATUS_OK)
-    return df.withColumn("facts", json_facts(F.when(ok, F.col("body")), with_nodes))
+    return df.withColumn("facts", json_facts(F.when(ok, F.col("body")), with_nodes, deepest))
 
 
 def through_parse(kept: DataFrame, project: str = DEFAULT_PROJECT, max_bytes: int | None = None,
-                  with_nodes: bool = True) -> DataFrame:
+                  with_nodes: bool = True, deepest: int = DEEPEST) -> DataFrame:
     """Route, codec, inflate, decode and parse; adds the columns, keeps all rows."""
     routed = with_route(kept, project).withColumn("routable", is_routable())
     coded = routed.withColumn("codec", F.when(F.col("routable"), codec_col()))
     inflated = with_inflated(coded, max_bytes)
     texted = with_text(inflated)
-    return with_facts(texted, with_nodes)
+    return with_facts(texted, with_nodes, deepest)
 
 
 def classify(kept: DataFrame, catalog: Catalog, project: str = DEFAULT_PROJECT,
-             max_bytes: int | None = None) -> DataFrame:
+             max_bytes: int | None = None, deepest: int = DEEPEST_LOADED) -> DataFrame:
     """All checks on deduplicated envelopes; adds ``reject_reason`` and ``outcome``."""
-    parsed = through_parse(kept, project, max_bytes, with_nodes=True)
+    parsed = through_parse(kept, project, max_bytes, with_nodes=True, deepest=deepest)
     with_table = catalog.with_table_id(parsed, project)
     schemas = catalog.schema_df()
     joined = with_table.join(schemas, "table_id", "left")

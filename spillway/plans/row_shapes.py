@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spillway.functions.gzip_codec import STATUS_OK
+from spillway.functions.json_facts import DEEPEST
 from spillway.functions.lenient_json import lenient_object
 from spillway.functions.types import conforms
 from spillway.operators.catalog import node_checks
@@ -66,43 +67,40 @@ def nested_records(spark: SparkSession, base: str) -> DataFrame:
         lambda n: F.struct(path_text(n["segs"]).alias("path"), (n["n"] == 0).alias("empty")),
     )
     per_path = F.transform(
-        F.array_distinct(F.transform(objs, lambda o: o["path"])),
+        F.array_distinct("objs.path"),
         lambda p: F.struct(
             p.alias("path"),
-            F.size(F.filter(objs, lambda o: o["path"] == p)).cast("bigint").alias("occurrences"),
-            F.size(F.filter(objs, lambda o: (o["path"] == p) & o["empty"])).cast("bigint").alias("empty"),
+            F.size(F.filter("objs", lambda o: o["path"] == p)).cast("bigint").alias("occurrences"),
+            F.size(F.filter("objs", lambda o: (o["path"] == p) & o["empty"])).cast("bigint").alias("empty"),
         ),
     )
-    return parsed_payloads(spark, base).select("message_id", F.explode(per_path).alias("r")).select(
-        "message_id", "r.path", "r.occurrences", "r.empty")
+    rows = parsed_payloads(spark, base).select("message_id", objs.alias("objs"))
+    return rows.select("message_id", F.explode(per_path).alias("r")).select("message_id", "r.*")
 
 
-def _arrays(record: bool) -> Column:
+def _arrays(spark: SparkSession, base: str, record: bool) -> DataFrame:
+    """One row per array that conversion keeps, with its path and place among the arrays of that path."""
+
     def keep(n):
         base_cond = (n["kind"] == "array") & (n["role"] == "f") & (n["reach"] == "c")
         return base_cond & (n["elem_keys"].isNotNull() if record else n["elem_keys"].isNull())
 
     arrs = F.transform(F.filter("facts.nodes", keep), lambda n: n.withField("path", path_text(n["segs"])))
-    return F.transform(
-        arrs,
-        lambda n: n.withField(
-            "ordinal",
-            (F.size(F.filter(arrs, lambda m: (m["path"] == n["path"]) & (m["idx"] < n["idx"]))) + 1).cast("int"),
-        ),
-    )
+    rows = parsed_payloads(spark, base).select("message_id", arrs.alias("arrs"))
+    before = F.filter("arrs", lambda m: (m["path"] == F.col("a.path")) & (m["idx"] < F.col("a.idx")))
+    return rows.select("message_id", "arrs", F.explode("arrs").alias("a")).select(
+        "message_id", "a.*", (F.size(before) + 1).cast("int").alias("ordinal"))
 
 
 def repeated_records(spark: SparkSession, base: str) -> DataFrame:
-    return parsed_payloads(spark, base).select("message_id", F.explode(_arrays(True)).alias("a")).select(
-        "message_id", F.col("a.path").alias("path"), F.col("a.ordinal").alias("ordinal"),
-        F.col("a.n").alias("elements"), F.col("a.elem_keys").alias("element_keys"))
+    return _arrays(spark, base, record=True).select(
+        "message_id", "path", "ordinal", F.col("n").alias("elements"), F.col("elem_keys").alias("element_keys"))
 
 
 def repeated_scalars(spark: SparkSession, base: str) -> DataFrame:
-    return parsed_payloads(spark, base).select("message_id", F.explode(_arrays(False)).alias("a")).select(
-        "message_id", F.col("a.path").alias("path"), F.col("a.ordinal").alias("ordinal"),
-        F.col("a.n").alias("elements"), F.col("a.n_null").alias("null_elements"),
-        F.col("a.n_nested").alias("nested_arrays"), F.col("a.json").alias("array_json"))
+    return _arrays(spark, base, record=False).select(
+        "message_id", "path", "ordinal", F.col("n").alias("elements"), F.col("n_null").alias("null_elements"),
+        F.col("n_nested").alias("nested_arrays"), F.col("json").alias("array_json"))
 
 
 def drop_mixed_arrays(spark: SparkSession, base: str) -> DataFrame:
@@ -136,7 +134,7 @@ def field_kinds_per_table(spark: SparkSession, base: str, project: str = DEFAULT
 
 
 def unknown_fields_per_table(spark: SparkSession, base: str, project: str = DEFAULT_PROJECT) -> DataFrame:
-    rows = jobs._classified(spark, base, project).where(F.col("table_id").isNotNull() & F.col("facts.ok"))
+    rows = jobs._classified(spark, base, project, deepest=DEEPEST).where(F.col("table_id").isNotNull() & F.col("facts.ok"))
     unknown = F.array_distinct(F.transform(
         F.filter("facts.nodes", lambda n: _converted_fields(n) & ~F.map_contains_key(F.col("schema_map"), n["segs"])),
         lambda n: path_text(n["segs"]),
@@ -199,7 +197,7 @@ def suggest_schema_changes(spark: SparkSession, base: str, project: str = DEFAUL
     For a destination without a table that is every path. A payload first folds its own
     values to one entry per path and type, so only those are counted across payloads.
     """
-    rows = jobs._classified(spark, base, project).where(F.col("facts.ok"))
+    rows = jobs._classified(spark, base, project, deepest=DEEPEST).where(F.col("facts.ok"))
     schema, exists = F.col("schema_map"), F.col("table_id").isNotNull()
 
     def missing_key(segs: Column, i: Column) -> Column:

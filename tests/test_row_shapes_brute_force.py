@@ -128,3 +128,51 @@ def test_nested_records(spark, case):
     got = Counter((r["message_id"], r["path"], r["occurrences"], r["empty"])
                   for r in row_shapes.nested_records(spark, base).collect())
     assert got == want
+
+
+def walk_arrays(obj, path, acc):
+    for k, v in obj.items():
+        p = f"{path}.{k}" if path else k
+        if isinstance(v, dict):
+            walk_arrays(v, p, acc)
+        elif isinstance(v, list) and not (v and isinstance(v[0], dict)):
+            acc.append((p, None, len(v), sum(e is None for e in v), sum(isinstance(e, list) for e in v)))
+        elif isinstance(v, list) and all(isinstance(e, dict) for e in v):
+            acc.append((p, tuple(sum(x is not None for x in e.values()) for e in v), len(v), None, None))
+            for e in v:
+                walk_arrays(e, p + "[]", acc)
+
+
+def test_repeated_records_and_scalars(spark, case):
+    base, objs = case
+    records, scalars = Counter(), Counter()
+    for mid, obj in objs:
+        acc, seen = [], Counter()
+        walk_arrays(obj, "", acc)
+        for p, keys, n, nulls, nested in acc:
+            seen[p, keys is None] += 1
+            if keys is None:
+                scalars[mid, p, seen[p, True], n, nulls, nested] += 1
+            else:
+                records[mid, p, seen[p, False], n, keys] += 1
+    got = Counter((r.message_id, r.path, r.ordinal, r.elements, tuple(r.element_keys))
+                  for r in row_shapes.repeated_records(spark, base).collect())
+    assert got == records
+    got = Counter((r.message_id, r.path, r.ordinal, r.elements, r.null_elements, r.nested_arrays)
+                  for r in row_shapes.repeated_scalars(spark, base).collect())
+    assert got == scalars
+
+
+def test_values_are_reported_at_any_depth(spark, tmp_path):
+    """One message, made up for this test, with a null and arrays below 600 objects."""
+    deep = '{"a":' * 600 + '{"n":null,"r":[{"x":1,"m":[{},1]}],"s":[1]}' + "}" * 600
+    spark.createDataFrame(
+        [("1", "t", {"dataset": "d", "table": "t"}, bytearray(deep.encode()))],
+        "message_id string, topic string, attributes map<string,string>, payload binary",
+    ).selectExpr("*", "current_timestamp() AS publish_time", "current_timestamp() AS received_at").write.parquet(f"{tmp_path}/messages.parquet")
+    below = ".".join("a" * 600)
+    assert row_shapes.drop_null_fields(spark, str(tmp_path)).first().null_paths == [f"{below}.n"]
+    assert row_shapes.nested_records(spark, str(tmp_path)).count() == 601
+    found = row_shapes.repeated_records(spark, str(tmp_path)).first()
+    assert (found.path, found.element_keys) == (f"{below}.r", [2])
+    assert row_shapes.repeated_scalars(spark, str(tmp_path)).first().path == f"{below}.s"
