@@ -158,9 +158,11 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
         ends = np.cumsum([len(t) for t in tokens])
         return pd.Series([joined[end - len(t) : end][keep[end - len(t) : end]] for t, end in zip(tokens, ends, strict=True)])
 
-    rows = sketches.select("node", "n", bits, F.explode(busy_only("tokens")).alias("token"))
-    rows = rows.join(busy.withColumnRenamed("hash", "token"), "token", "left_semi").dropDuplicates(["token", "node"])
-    crowds = settled(rows.select("token", "node", "n", "bits"), "crowds")
+    rows = sketches.select("node", F.explode(busy_only("tokens")).alias("token"))
+    rows = settled(rows.join(busy.withColumnRenamed("hash", "token"), "token", "left_semi").distinct(), "busy")
+    # a shared passage puts the same nodes under many tokens, and one of these tokens is enough
+    alike = rows.groupBy("token").agg(F.bit_xor("node").alias("nodes"), F.count("*").alias("n")).groupBy("nodes", "n").agg(F.min("token").alias("token"))
+    crowds = settled(rows.join(alike.select("token"), "token", "left_semi").join(marks.select("node", "n", "bits"), "node"), "crowds")
 
     def side(name: str) -> list[Column]:
         return [F.col("node").alias(name), F.col("n").alias(f"{name}_n"), F.col("bits").alias(f"{name}_bits")]
