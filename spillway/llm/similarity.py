@@ -3,7 +3,7 @@
 If two sets are similar enough, then under any order of all shingles each has one
 of the other's among its first few (its prefix). Prefixes are taken under two
 different orders, both with very common shingles last; a pair must meet in both
-before its texts are compared, and small parity sketches must not rule it out.
+before its texts are compared, and parity sketches must not rule it out.
 Equal sets count as one node. Large groups of near copies are linked through
 leaders first, and only documents still apart are paired with each other, so no
 group is ever written out as all of its pairs.
@@ -30,7 +30,7 @@ SLICE_BYTES = 500_000
 MOST_COMMON = 200_000
 #: With so many partners a row or fewer, all pairs that are left are compared without further leaders.
 FEW_PARTNERS = 16
-#: 64-bit words of a parity sketch.
+#: 64-bit words of a short parity sketch.
 SKETCH_WORDS = 8
 
 
@@ -62,12 +62,14 @@ def prefix(shingles: np.ndarray, common: tuple[np.ndarray, np.ndarray], order: i
 
 
 def parity(shingles: np.ndarray) -> np.ndarray:
-    """A bit string in which each shingle flips one bit.
+    """A bit string in which each shingle flips one bit; its length is a power of two, one bit or more a shingle.
 
     Two sets differ in at least as many shingles as their strings differ in bits.
+    A string whose halves are combined by exclusive or is the set's string of half the length.
     """
-    places = np.bincount((mix(shingles + np.uint64(3)) % np.uint64(SKETCH_WORDS * 64)).astype(np.int64), minlength=SKETCH_WORDS * 64)
-    return np.packbits(places.astype(np.uint8) & 1).view(np.int64)
+    bits = max(SKETCH_WORDS * 64, 1 << (len(shingles) - 1).bit_length()) if len(shingles) else SKETCH_WORDS * 64
+    places = np.bincount((mix(shingles + np.uint64(3)) % np.uint64(bits)).astype(np.int64), minlength=bits)
+    return np.packbits((places & 1).astype(np.uint8)).view(np.int64)
 
 
 def node_of(shingles: np.ndarray) -> np.int64:
@@ -109,6 +111,20 @@ def _may_link(percent: int) -> Column:
     )
 
 
+def _outlines_may_link(percent: int) -> Column:
+    """The same by parity sketches as long as the sets (a_outline, b_outline), which tell long texts apart too."""
+    words = F.least(F.size("a_outline"), F.size("b_outline"))
+
+    def cut(x: str) -> Column:
+        halves = F.slice(x, F.lit(1), words), F.slice(x, words + 1, words)
+        return F.when(F.size(x) > words, F.zip_with(*halves, lambda p, q: p.bitwiseXOR(q))).otherwise(F.col(x))
+
+    differing = F.zip_with(cut("a_outline"), cut("b_outline"), lambda p, q: F.bit_count(p.bitwiseXOR(q)))
+    apart = F.aggregate(differing, F.lit(0), lambda total, n: total + n)
+    # sets that one halving does not bring to one length (only where `percent` is under 50) are left to the texts
+    return (F.greatest(F.size("a_outline"), F.size("b_outline")) > 2 * words) | (apart * (100 + percent) <= (F.col("a_n") + F.col("b_n")) * (100 - percent))
+
+
 @in_small_batches
 def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """Groups of documents linked by similar shingle sets.
@@ -126,17 +142,19 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
     common = spark.sparkContext.broadcast(common_shingles(docs, size))
     words = [f"w{i}" for i in range(SKETCH_WORDS)]
 
-    @F.pandas_udf("n long, node long, tokens array<long>, " + ", ".join(f"{w} long" for w in words))
+    @F.pandas_udf("n long, node long, tokens array<long>, outline array<long>, " + ", ".join(f"{w} long" for w in words))
     def sketch(texts: pd.Series) -> pd.DataFrame:
         rows = []
         for shingles in shingle_sets(list(texts), size):
-            rows.append((len(shingles), node_of(shingles), prefix(shingles, common.value, 1, percent).view(np.int64), *parity(shingles)))
-        return pd.DataFrame(rows, columns=["n", "node", "tokens", *words])
+            outline = parity(shingles)
+            short = np.bitwise_xor.reduce(outline.reshape(-1, SKETCH_WORDS))
+            rows.append((len(shingles), node_of(shingles), prefix(shingles, common.value, 1, percent).view(np.int64), outline, *short))
+        return pd.DataFrame(rows, columns=["n", "node", "tokens", "outline", *words])
 
     bits = F.struct(*words).alias("bits")
     sketches = settled(docs.select("doc_id", sketch(utf8("text")).alias("s")).select("doc_id", "s.*"), "sketches")
-    marks = sketches.where("n > 0").groupBy("node").agg(F.min("doc_id").alias("doc_id"), *(F.min(x).alias(x) for x in ["n", *words]))
-    marks = settled(marks.select("doc_id", "node", "n", bits), "marks")
+    marks = sketches.where("n > 0").groupBy("node").agg(F.min("doc_id").alias("doc_id"), *(F.min(x).alias(x) for x in ["n", "outline", *words]))
+    marks = settled(marks.select("doc_id", "node", "n", "outline", bits), "marks")
 
     # tokens that several nodes have; where just two rows have one, these are the pair
     met = sketches.select(F.explode("tokens").alias("token"), "node").groupBy("token").agg(F.min("node").alias("a"), F.max("node").alias("b"), F.count("*").alias("rows"))
@@ -167,27 +185,30 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
     def side(name: str) -> list[Column]:
         return [F.col("node").alias(name), F.col("n").alias(f"{name}_n"), F.col("bits").alias(f"{name}_bits")]
 
-    # only nodes that some other may link with need their texts
+    # only nodes that some other may link with are looked at further
     others = crowds.select(F.col("token").alias("t"), *side("b"))
     crowds = crowds.select("token", *side("a")).join(others, (F.col("token") == F.col("t")) & (F.col("a") != F.col("b")) & _may_link(percent), "left_semi")
     crowds = settled(crowds.select("token", F.col("a").alias("node"), F.col("a_n").alias("n"), F.col("a_bits").alias("bits")), "crowds")
-    wanted = crowds.select("node").unionAll(couples.select("a")).unionAll(couples.select("b")).distinct()
-    wanted = settled(marks.join(wanted, "node", "left_semi").select("doc_id", "node", F.xxhash64("doc_id").alias("hash")), "wanted")
-    near = spark.sparkContext.broadcast(bitmap.build(wanted))
-
-    # one function for both steps: each Python function of a stage has workers of its own, and their memory
-    @F.pandas_udf("own long, tokens array<long>")
-    def second_order(texts: pd.Series, hashes: pd.Series) -> pd.DataFrame:
-        """Node and prefix of each text that may be wanted; no tokens for the others."""
-        rows = [(0, None)] * len(texts)
-        may_be_wanted = np.flatnonzero(bitmap.contains(near.value, hashes.to_numpy()))
-        for i, x in zip(may_be_wanted, shingle_sets([texts.iloc[i] for i in may_be_wanted], size), strict=True):
-            rows[i] = node_of(x), prefix(x, common.value, 2, percent).view(np.int64)
-        return pd.DataFrame(rows, columns=["own", "tokens"])
-
-    texts = docs.select("doc_id", "text", second_order(utf8("text"), F.xxhash64("doc_id")).alias("s")).where("s.tokens is not null")
-    texts = texts.join(wanted, "doc_id").where("node = s.own")
-    texts = settled(texts.select("text", "node", "s.tokens").dropDuplicates(["node"]), "near-texts")
+
+    def texts_of(pairs: DataFrame) -> DataFrame:
+        """One text of each node of the pairs, with its prefix under the second order."""
+        wanted = pairs.select(F.col("a").alias("node")).unionAll(pairs.select("b")).distinct()
+        wanted = settled(marks.join(wanted, "node", "left_semi").select("doc_id", "node", F.xxhash64("doc_id").alias("hash")), "wanted")
+        near = spark.sparkContext.broadcast(bitmap.build(wanted))
+
+        # one function for both steps: each Python function of a stage has workers of its own, and their memory
+        @F.pandas_udf("own long, tokens array<long>")
+        def second_order(texts: pd.Series, hashes: pd.Series) -> pd.DataFrame:
+            """Node and prefix of each text that may be wanted; no tokens for the others."""
+            rows = [(0, None)] * len(texts)
+            may_be_wanted = np.flatnonzero(bitmap.contains(near.value, hashes.to_numpy()))
+            for i, x in zip(may_be_wanted, shingle_sets([texts.iloc[i] for i in may_be_wanted], size), strict=True):
+                rows[i] = node_of(x), prefix(x, common.value, 2, percent).view(np.int64)
+            return pd.DataFrame(rows, columns=["own", "tokens"])
+
+        texts = docs.select("doc_id", "text", second_order(utf8("text"), F.xxhash64("doc_id")).alias("s")).where("s.tokens is not null")
+        texts = texts.join(wanted, "doc_id").where("node = s.own")
+        return settled(texts.select("text", "node", "s.tokens").dropDuplicates(["node"]), "near-texts")
 
     @F.pandas_udf("boolean")
     def linked(a: pd.Series, b: pd.Series, a_text: pd.Series, b_text: pd.Series) -> pd.Series:
@@ -201,7 +222,11 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
         return pd.Series(out, dtype=bool)
 
     def verified(pairs: DataFrame) -> DataFrame:
-        """The pairs that meet under the second order too and whose texts are similar enough."""
+        """The pairs whose outlines leave room for it, that meet under the second order too and whose texts are similar enough."""
+        for x in "ab":
+            pairs = pairs.join(marks.select(F.col("node").alias(x), F.col("n").alias(f"{x}_n"), F.col("outline").alias(f"{x}_outline")), x)
+        pairs = settled(pairs.where(_outlines_may_link(percent)).select("a", "b"), "pairs")
+        texts = texts_of(pairs)
         for x in "ab":
             pairs = pairs.join(texts.select(F.col("node").alias(x), utf8("text").alias(f"{x}_text"), F.col("tokens").alias(f"{x}_tokens")), x)
         return pairs.where(F.arrays_overlap("a_tokens", "b_tokens")).where(linked("a", "b", "a_text", "b_text")).select("a", "b")
