@@ -1,4 +1,9 @@
-from spillway.functions.json_facts import canonical, convert, facts, parse_object
+import json
+import tracemalloc
+
+import pyarrow as pa
+
+from spillway.functions.json_facts import canonical, convert, facts, facts_udf, parse_object
 from spillway.functions.lenient_json import is_lenient_object
 
 
@@ -88,3 +93,18 @@ def test_lenient_allowances():
     assert not is_lenient_object('{"a":')
     assert not is_lenient_object("{a:1, a:2}")
     assert not is_lenient_object('{"a":,}')
+
+
+def test_a_batch_is_listed_in_small_portions():
+    # made-up payloads of 60 values each
+    text = json.dumps({f"k{i}": i for i in range(60)})
+    texts = pa.array([text] * 5_000 + [None, "["])
+    tracemalloc.start()
+    found = facts_udf(brief=True).func(texts)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(found) == len(texts)
+    assert found[4_999]["nodes"].as_py() == [
+        {"segs": [f"k{i}"], "role": "f", "reach": "c", "kind": "integer", "text": str(i)} for i in range(60)]
+    assert [found[i]["ok"].as_py() for i in (4_999, 5_000, 5_001)] == [True, None, False]
+    assert peak < 50_000_000
