@@ -151,9 +151,7 @@ def type_mismatch_fields(spark: SparkSession, base: str, project: str = DEFAULT_
     catalog = jobs._catalog(spark, base)
     rows = classify(jobs._kept(spark, base), catalog, project).where(F.col("reject_reason") == "type_mismatch")
     checks = node_checks(catalog, F.col("facts.nodes"), F.col("schema_map"), F.col("required"))
-    live, mismatched = checks["live_fn"], checks["mismatched_fn"]
-    bad_cols = F.array_distinct(F.transform(
-        F.filter("facts.nodes", lambda n: live(n) & mismatched(n)), lambda n: n["segs"][0]))
+    bad_cols = F.array_distinct(F.transform(checks["mismatched"], lambda n: n["segs"][0]))
     top_kind = F.map_from_entries(F.transform(
         F.filter("facts.nodes", lambda n: (F.size(n["segs"]) == 1) & (n["reach"] == "c")),
         lambda n: F.struct(n["segs"][0], n["kind"]),
