@@ -92,7 +92,7 @@ def reingest_rejects(spark: SparkSession, base: str, project: str = DEFAULT_PROJ
     create_catalog_tables(catalog, loader.store)
     load_batch(loader, log.read_messages(spark, base))
 
-    missing = jobs.missing_destinations(spark, base, project).select("dataset", "table_name").where(
+    missing = jobs.destinations_of_rejects(loader.rejects()).select("dataset", "table_name").where(
         F.col("dataset").rlike(SAFE_NAME) & F.col("table_name").rlike(SAFE_NAME))
     dest_tables = log.read_dest_tables(spark, base)
     next_id = dest_tables.agg(F.max("table_id")).collect()[0][0] or 0
