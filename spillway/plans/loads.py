@@ -33,10 +33,11 @@ def append_rows(spark: SparkSession, base: str, project: str = DEFAULT_PROJECT,
 
     earlier = Loader(spark, catalog, LoadPaths(f"{loader.paths.root}/earlier"), project)
     earlier_kept = jobs._dedup(messages).drop("id_kind", "dedup_id", "copies")
-    classified = classify(earlier_kept, catalog, project).where(
-        (F.col("outcome") == "written") & (F.to_date("publish_time") == F.lit(stand_in_day).cast("date")))
-    standin = classified.select("table_id", "outcome", F.col("facts.row_json").alias("row_json"))
-    earlier.stage_log.write(standin, "standin")
+    # only that day's messages are checked; which copy is kept depends on all
+    of_day = earlier_kept.where(F.to_date("publish_time") == F.lit(stand_in_day).cast("date"))
+    standin = classify(of_day, catalog, project).where(F.col("outcome") == "written").select(
+        "table_id", F.lit("written").alias("outcome"), F.col("facts.row_json").alias("row_json"))
+    earlier.stage_log.write(standin.sortWithinPartitions("table_id"), "standin", partition_by=["table_id"])
     staged = earlier.stage_log.read(standin.schema)
     for tid in catalog.tables:
         loader.store.append(tid, typed_rows(staged, catalog, tid), "standin")

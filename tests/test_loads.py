@@ -7,8 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from spillway.operators.catalog import Catalog
-from spillway.plans import batch_jobs
-from spillway.plans.ingest import LoadPaths, Loader, create_catalog_tables, load_batch
+from spillway.plans import batch_jobs, loads
+from spillway.plans.ingest import LoadPaths, Loader, create_catalog_tables, load_batch, typed_rows
+from spillway.plans.loader import classify
 from spillway.session import new_run_dir
 from spillway.sinks import tables as tables_module
 from spillway.sources import log
@@ -125,3 +126,32 @@ def test_routed_rows_reach_exactly_their_tables(spark, sf, monkeypatch):
         assert held.columns == [name for name, _ in table.columns]
         got = [json.loads(r[0]) for r in held.select(F.to_json(F.struct("*"), options)).collect()]
         assert sorted(map(repr, got)) == sorted(map(repr, want.get(tid, [])))
+
+
+def test_each_table_is_written_from_its_own_staged_files(spark, sf, tmp_path):
+    catalog = batch_jobs._catalog(spark, sf)
+    staged = Loader(spark, catalog, LoadPaths(str(tmp_path))).stage(batch_jobs._kept(spark, sf), "all")
+    rows = typed_rows(staged, catalog, min(catalog.tables))
+    scan = rows._jdf.queryExecution().executedPlan().toString().split("PartitionFilters: ")[1]
+    assert "table_id" in scan.split("PushedFilters")[0]
+    assert rows.count() == staged.where(F.col("table_id") == min(catalog.tables)).count() > 0
+
+
+def test_rejects_are_replayed_without_checking_the_log_again(spark, sf, monkeypatch):
+    def again(*_args, **_options):
+        raise AssertionError("the log is checked again")
+
+    monkeypatch.setattr(batch_jobs, "_classified", again)
+    assert loads.reingest_rejects(spark, sf).where("outcome = 'written'").count() > 0
+
+
+def test_only_messages_of_the_stand_in_day_are_checked_for_earlier_rows(spark, sf, monkeypatch):
+    days = []
+
+    def noting(kept, *args):
+        days.extend(r[0] for r in kept.select(F.to_date("publish_time").cast("string")).distinct().collect())
+        return classify(kept, *args)
+
+    monkeypatch.setattr(loads, "classify", noting)
+    loads.append_rows(spark, sf)
+    assert days == [loads.STAND_IN_DAY]
