@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
-from spillway.llm.similarity import _outlines_may_link, parity
+from spillway.llm.similarity import SKETCH_WORDS, _outlines_may_link, all_pairs, parity
 
 
 def _pair(rng: np.random.Generator, shared: int, only_a: int, only_b: int) -> tuple:
@@ -29,3 +29,15 @@ def test_similar_sets_stay_also_where_their_outlines_differ_in_length(spark):
 def test_long_sets_with_a_common_passage_only_are_ruled_out(spark):
     rng = np.random.default_rng(6)
     assert not any(_kept(spark, [_pair(rng, 60, n, m) for n, m in [(1500, 1500), (20000, 20000), (4000, 4150)]]))
+
+
+def test_long_sets_under_one_token_are_paired_only_where_they_may_link(spark):
+    rng = np.random.default_rng(7)
+    sets = [rng.integers(0, 2**63, 3000, dtype=np.uint64) for _ in range(6)]
+    sets.append(np.concatenate([sets[0][:2900], sets[1][:100]]))
+    outlines = [parity(s) for s in sets]
+    bits = [tuple(np.bitwise_xor.reduce(o.reshape(-1, SKETCH_WORDS)).tolist()) for o in outlines]
+    rows = [(1, i, len(s), b, o.tolist(), i) for i, (s, b, o) in enumerate(zip(sets, bits, outlines, strict=True))]
+    words = ", ".join(f"w{i}: long" for i in range(SKETCH_WORDS))
+    table = spark.createDataFrame(rows, f"token long, node long, n long, bits struct<{words}>, outline array<long>, root long")
+    assert [tuple(r) for r in all_pairs(table, 80).collect()] == [(0, 6)]
