@@ -36,3 +36,9 @@ def test_each_python_helper_runs_once_and_catalog_is_broadcast(spark, sf):
     assert text.count("ArrowEvalPython [_facts") == 1
     assert text.count("Exchange hashpartitioning") == 1
     assert text.count("BroadcastHashJoin") == 2
+
+
+def test_only_messages_without_a_table_are_parsed_for_missing_destinations(spark, sf):
+    text = plan(batch_jobs.missing_destinations(spark, sf))
+    below_python = text[text.rindex("ArrowEvalPython [_inflate"):]
+    assert "isnull(table_id" in below_python.lower()
