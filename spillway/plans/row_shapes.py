@@ -31,11 +31,12 @@ def path_text(segs: Column) -> Column:
     return F.array_join(parts, "")
 
 
-def parsed_payloads(spark: SparkSession, base: str, with_nodes: bool = True) -> DataFrame:
-    """Every decoded payload (repeated rows included) that is one JSON object."""
+def parsed_payloads(spark: SparkSession, base: str, with_nodes: bool = True, brief: bool = False,
+                    kinds: tuple[str, ...] | None = None) -> DataFrame:
+    """Every decoded payload (repeated rows included) that is one JSON object, with its values of the given kinds."""
     rows = with_inflated(filter_compression(log.read_messages(spark, base)))
     rows = with_text(rows.where(F.col("status") == STATUS_OK))
-    return with_facts(rows, with_nodes).where(F.col("facts.ok"))
+    return with_facts(rows, with_nodes, brief=brief, kinds=kinds).where(F.col("facts.ok"))
 
 
 def parse_json_rows(spark: SparkSession, base: str) -> DataFrame:
@@ -54,7 +55,7 @@ def drop_null_fields(spark: SparkSession, base: str) -> DataFrame:
         "facts.nodes",
         lambda n: (n["kind"] == "null") & (n["role"] == "f") & n["reach"].isin("c", "m"),
     )
-    return parsed_payloads(spark, base).select(
+    return parsed_payloads(spark, base, brief=True, kinds=("null",)).select(
         "message_id",
         F.size(nulls).cast("bigint").alias("removed"),
         F.array_sort(F.array_distinct(F.transform(nulls, lambda n: path_text(n["segs"])))).alias("null_paths"),
@@ -74,7 +75,7 @@ def nested_records(spark: SparkSession, base: str) -> DataFrame:
             F.size(F.filter("objs", lambda o: (o["path"] == p) & o["empty"])).cast("bigint").alias("empty"),
         ),
     )
-    rows = parsed_payloads(spark, base).select("message_id", objs.alias("objs"))
+    rows = parsed_payloads(spark, base, kinds=("object",)).select("message_id", objs.alias("objs"))
     return rows.select("message_id", F.explode(per_path).alias("r")).select("message_id", "r.*")
 
 
@@ -86,7 +87,7 @@ def _arrays(spark: SparkSession, base: str, record: bool) -> DataFrame:
         return base_cond & (n["elem_keys"].isNotNull() if record else n["elem_keys"].isNull())
 
     arrs = F.transform(F.filter("facts.nodes", keep), lambda n: n.withField("path", path_text(n["segs"])))
-    rows = parsed_payloads(spark, base).select("message_id", arrs.alias("arrs"))
+    rows = parsed_payloads(spark, base, kinds=("array",)).select("message_id", arrs.alias("arrs"))
     before = F.filter("arrs", lambda m: (m["path"] == F.col("a.path")) & (m["idx"] < F.col("a.idx")))
     return rows.select("message_id", "arrs", F.explode("arrs").alias("a")).select(
         "message_id", "a.*", (F.size(before) + 1).cast("int").alias("ordinal"))
@@ -106,7 +107,7 @@ def repeated_scalars(spark: SparkSession, base: str) -> DataFrame:
 def drop_mixed_arrays(spark: SparkSession, base: str) -> DataFrame:
     dropped = F.filter("facts.nodes", lambda n: n["reach"] == "d")
     return (
-        parsed_payloads(spark, base)
+        parsed_payloads(spark, base, brief=True, kinds=("array",))
         .select(
             "message_id",
             F.array_sort(F.array_distinct(F.transform(dropped, lambda n: path_text(n["segs"])))).alias("dropped_paths"),

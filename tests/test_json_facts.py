@@ -108,3 +108,10 @@ def test_a_batch_is_listed_in_small_portions():
         {"segs": [f"k{i}"], "role": "f", "reach": "c", "kind": "integer", "text": str(i)} for i in range(60)]
     assert [found[i]["ok"].as_py() for i in (4_999, 5_000, 5_001)] == [True, None, False]
     assert peak < 50_000_000
+
+
+def test_only_values_of_the_wanted_kinds_are_listed():
+    texts = pa.array(['{"a":null,"b":{"c":null,"d":1},"e":[{"f":null},2]}', '{"a":1}', None])
+    found = facts_udf(brief=True, kinds=("null",)).func(texts)
+    listed = [nodes and [(n["segs"], n["reach"]) for n in nodes] for nodes in found.field("nodes").to_pylist()]
+    assert listed == [[(["a"], "c"), (["b", "c"], "c"), (["e", "[]", "f"], "m")], [], None]
