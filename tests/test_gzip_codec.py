@@ -1,7 +1,10 @@
 import gzip
+import tracemalloc
 import zlib
 
-from spillway.functions.gzip_codec import inflate_members
+import pyarrow as pa
+
+from spillway.functions.gzip_codec import inflate_members, inflate_udf
 
 
 def gz(data: bytes) -> bytes:
@@ -43,3 +46,15 @@ def test_size_limit_stops_inflation():
 
 def test_raw_deflate_is_not_gzip():
     assert inflate_members(zlib.compress(b"abc"))[0] == "corrupt_gzip"
+
+
+def test_a_batch_is_inflated_in_small_portions():
+    # made-up payloads of 20,000 bytes each
+    payloads = pa.array([gz(b"x" * 20_000)] * 4_000 + [None, b"no gzip"], pa.binary())
+    tracemalloc.start()
+    found = inflate_udf().func(payloads)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found[3_999].as_py() == {"status": "ok", "body": b"x" * 20_000, "members": 1, "trailing": False}
+    assert [found[i]["status"].as_py() for i in (4_000, 4_001)] == [None, "corrupt_gzip"]
+    assert peak < 20_000_000
