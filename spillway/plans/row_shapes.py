@@ -151,7 +151,7 @@ def unknown_fields_per_table(spark: SparkSession, base: str, project: str = DEFA
 def type_mismatch_fields(spark: SparkSession, base: str, project: str = DEFAULT_PROJECT) -> DataFrame:
     catalog = jobs._catalog(spark, base)
     rows = classify(jobs._kept(spark, base), catalog, project).where(F.col("reject_reason") == "type_mismatch")
-    checks = node_checks(catalog, F.col("facts.nodes"), F.col("schema_map"), F.col("required"))
+    checks = node_checks(catalog, "facts", F.col("schema_map"), F.col("required"))
     bad_cols = F.array_distinct(F.transform(checks["mismatched"], lambda n: n["segs"][0]))
     top_kind = F.map_from_entries(F.transform(
         F.filter("facts.nodes", lambda n: (F.size(n["segs"]) == 1) & (n["reach"] == "c")),
